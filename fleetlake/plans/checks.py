@@ -5,8 +5,11 @@ run on a warning."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,23 +96,36 @@ def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
                     as_of: datetime | None = None, failures_dir: str | None = None) -> DataFrame:
     """Run all 29 checks on ``silver`` and ``gold``; store failing rows.
 
-    Silver and gold are checkpointed first, so the checks and the stored
-    failure tables read them without recomputing the deduplication. Each
+    Silver is checkpointed to the shared checkpoint folder first, so the
+    checks and the stored failure tables read it without recomputing the
+    deduplication, and a lost executor re-reads it instead of re-running the
+    window. Gold is a small aggregate of it and is only persisted. Each
     failing check's rows go to ``<failures_dir>/<table>_<check>`` (replaced on
-    every run); a failure is logged as a warning and never raises.
+    every run), written by concurrent jobs; a failure is logged as a warning
+    and never raises.
     """
     as_of = as_of or datetime.now(timezone.utc)
     when = F.lit(as_of).cast("timestamp")
     silver = silver.checkpoint()
-    gold = gold.checkpoint()
-    summary = q.check_summary(silver, gold, when, spark).select("check_name", "table_name", "failures", "status")
-    rows = summary.collect()  # one row per check: 29 rows
-    failures_dir = failures_dir or work_dir(spark, "check_failures")
-    for r in rows:
-        if r.failures:
+    gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary = q.check_summary(silver, gold, when, spark).select("check_name", "table_name", "failures",
+                                                                    "status")
+        rows = summary.collect()  # one row per check: 29 rows
+        failures_dir = failures_dir or work_dir(spark, "check_failures")
+        failing = [r for r in rows if r.failures]
+        for r in failing:
             log.warning("check %s on %s: %d failures", r.check_name, r.table_name, r.failures)
+
+        def store(r):
             (q.violations(r.check_name, r.table_name, silver, gold, when, spark)
              .write.mode("overwrite").parquet(f"{failures_dir}/{r.table_name}_{r.check_name}"))
+
+        if failing:
+            with ThreadPoolExecutor(max_workers=min(8, len(failing))) as pool:
+                list(pool.map(store, failing))
+    finally:
+        gold.unpersist()
     return spark.createDataFrame([tuple(r) for r in rows], SUMMARY_DDL)
 
 
