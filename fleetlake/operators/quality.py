@@ -403,3 +403,29 @@ UNION ALL SELECT test_date, line, period_of_day, 'Vehicle count mismatch' FROM j
 UNION ALL SELECT test_date, line, period_of_day, 'Observation count mismatch' FROM j WHERE has_s AND has_g AND so <> go
 UNION ALL SELECT test_date, line, period_of_day, 'Average speed mismatch' FROM j WHERE has_s AND has_g AND abs(sa - ga) > 0.1
 """
+
+NOT_NULL_GOLD_SQL_BODY = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, date_partition, line, period_of_day FROM gold WHERE {c} IS NULL"
+    for c in GOLD_REQUIRED)
+
+VALUE_RANGES_SQL_BODY = """
+SELECT 'silver' AS table_name, 'latitude' AS column_name, latitude AS value FROM silver
+ WHERE latitude < -23.0 OR latitude > -22.7
+UNION ALL SELECT 'silver', 'longitude', longitude FROM silver WHERE longitude < -43.8 OR longitude > -43.1
+UNION ALL SELECT 'silver', 'speed_kmh', speed_kmh FROM silver WHERE speed_kmh < 0 OR speed_kmh > 120
+UNION ALL SELECT 'gold', 'total_vehicles', CAST(total_vehicles AS DOUBLE) FROM gold WHERE total_vehicles < 0
+UNION ALL SELECT 'gold', 'total_observations', CAST(total_observations AS DOUBLE) FROM gold WHERE total_observations < 0
+"""
+
+ACCEPTED_VALUES_SQL_BODY = """
+SELECT 'silver' AS table_name, 'is_valid_location' AS column_name, CAST(is_valid_location AS VARCHAR) AS value,
+       count(*) AS n_records FROM silver WHERE NOT is_valid_location GROUP BY ALL
+UNION ALL SELECT 'silver', 'speed_category', speed_category, count(*) FROM silver
+ WHERE speed_category NOT IN ('Parado', 'Lento', 'Normal', 'Rápido', 'Desconhecido') GROUP BY ALL
+UNION ALL SELECT 'silver', 'period_of_day', period_of_day, count(*) FROM silver
+ WHERE period_of_day NOT IN ('Manhã', 'Tarde', 'Noite', 'Madrugada') GROUP BY ALL
+UNION ALL SELECT 'gold', 'period_of_day', period_of_day, count(*) FROM gold
+ WHERE period_of_day NOT IN ('Manhã', 'Tarde', 'Noite', 'Madrugada') GROUP BY ALL
+"""
+
+COORDINATE_INTEGRITY_SQL = COORDINATE_INTEGRITY_BRONZE_SQL.replace("FROM gps_pings", "FROM silver")

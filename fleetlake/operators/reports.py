@@ -411,3 +411,41 @@ def over_silver(silver_sql: str, body: str) -> str:
     if body.upper().startswith("WITH "):
         return f"WITH silver AS ({silver_sql}),\n{body[5:]}"
     return f"WITH silver AS ({silver_sql})\n{body}"
+
+CHAIN_DISAGREEMENT_SQL = """
+WITH f AS (
+  SELECT coalesce(vehicle_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+                  AND latitude BETWEEN -23.0 AND -22.7 AND longitude BETWEEN -43.8 AND -43.1, false) AS kept_a,
+         coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+                  AND line IS NOT NULL AND line <> '0', false) AS kept_b,
+         CASE WHEN isnan(speed) THEN NULL ELSE speed END AS s, speed
+  FROM gps_pings
+)
+SELECT kept_a, kept_b,
+       CASE WHEN kept_a THEN CASE WHEN s = 0 THEN 'Parado' WHEN s > 0 AND s <= 20 THEN 'Lento'
+            WHEN s > 20 AND s <= 50 THEN 'Normal' WHEN s > 50 THEN 'Rápido' ELSE 'Desconhecido' END END AS band_a,
+       CASE WHEN kept_b THEN CASE WHEN speed = 0 THEN 'parado' WHEN speed < 20 THEN 'lento'
+            WHEN speed < 40 THEN 'moderado' ELSE 'rapido' END END AS band_b,
+       count(*) AS rows
+FROM f GROUP BY ALL
+"""
+
+NEWEST_PINGS_SQL = """
+SELECT * FROM gps_pings
+ORDER BY capture_timestamp DESC NULLS LAST, vehicle_id ASC NULLS LAST, timestamp_gps DESC NULLS LAST,
+         raw_data ASC NULLS FIRST, source_file ASC NULLS FIRST
+LIMIT 10
+"""
+
+NEWEST_GOLD_ROWS_BODY = """
+SELECT date_partition, line, period_of_day, total_vehicles, total_observations, avg_speed_kmh
+FROM gold ORDER BY date_partition DESC, line ASC NULLS FIRST, period_of_day ASC LIMIT 10
+"""
+
+LAYER_ROW_COUNTS_BODY = """
+SELECT 'bronze' AS layer, count(*) AS row_count FROM gps_pings
+UNION ALL SELECT 'silver_a', count(*) FROM silver
+UNION ALL SELECT 'silver_b', count(*) FROM silver_b
+UNION ALL SELECT 'gold_a', count(*) FROM gold
+UNION ALL SELECT 'gold_b', count(*) FROM gold_b
+"""

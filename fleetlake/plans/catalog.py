@@ -320,3 +320,16 @@ def document_tables(spark: SparkSession, tables_dir: str, root: str | None = Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def clean_pings_chain_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver A, published as the silver view over the stored bronze pings and
+    read back through it."""
+    return publish_silver_views_over(spark, tables_dir)
+
+
+def enrich_pings_chain_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver B, published as the silver view over the stored bronze pings and
+    read back through it (``processed_at`` is the read's time)."""
+    publish_silver_views_over(spark, tables_dir)
+    return spark.table(f"{SILVER_DB}.stg_pings_enriched")

@@ -88,3 +88,12 @@ def gold_for_date_range(spark: SparkSession, tables_dir: str, first_date: date |
     write_gold_line_metrics(fresh, store, dynamic=True)
     return read_stored_line_metrics(spark, store).where(
         F.col("date_partition").between(F.lit(first_date), F.lit(last_date)))
+
+
+# The default backfill (the week ending on the newest capture date) in DuckDB
+# SQL, given gold A's SQL as ``gold``.
+LAST_WEEK_FILTER_SQL = """
+SELECT * FROM gold
+WHERE date_partition BETWEEN (SELECT CAST(max(capture_timestamp) AS DATE) - 6 FROM gps_pings)
+                         AND (SELECT CAST(max(capture_timestamp) AS DATE) FROM gps_pings)
+"""
