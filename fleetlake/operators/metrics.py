@@ -112,7 +112,7 @@ def _duckdb_over(silver_sql: str, body: str) -> str:
     return f"WITH silver AS ({silver_sql})\n{body}"
 
 
-# Gold A over silver A, in DuckDB SQL (``{silver}`` is replaced by silver A's SQL).
+# Gold A over a ``silver`` relation (silver A), in DuckDB SQL.
 LINE_METRICS_SQL_BODY = """
 SELECT date_partition, line, period_of_day, total_vehicles, total_observations,
        avg_speed_kmh, min_speed_kmh, max_speed_kmh, stddev_speed_kmh,

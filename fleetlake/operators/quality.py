@@ -274,7 +274,7 @@ def gold_row_predicates() -> dict[str, Column]:
     return preds
 
 
-def _grouped_counts(preds: dict[str, Column], accepted: dict[str, list]) -> list[Column]:
+def _grouped_counts(preds: dict[str, Column]) -> list[Column]:
     """Row checks count rows; accepted-value checks count distinct offending values."""
     out = []
     for name, pred in preds.items():
@@ -289,14 +289,14 @@ def _grouped_counts(preds: dict[str, Column], accepted: dict[str, list]) -> list
 def silver_check_counts(silver: DataFrame, as_of: Column) -> DataFrame:
     """One pass over silver: failures of every row check, plus freshness."""
     preds = silver_row_predicates(as_of)
-    aggs = _grouped_counts(preds, SILVER_ACCEPTED)
+    aggs = _grouped_counts(preds)
     aggs.append(F.when(count_where(F.col("capture_date") >= recent_cutoff(as_of)) == 0, 1)
                 .otherwise(0).cast("long").alias("recent_data"))
     return silver.agg(*aggs)
 
 
 def gold_check_counts(gold: DataFrame) -> DataFrame:
-    return gold.agg(*_grouped_counts(gold_row_predicates(), GOLD_ACCEPTED))
+    return gold.agg(*_grouped_counts(gold_row_predicates()))
 
 
 def unpivot_counts(wide: DataFrame, table: str) -> DataFrame:

@@ -9,20 +9,16 @@ open batch is the tail of that table and is never written out.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.operators.batching import feed_gaps, sequence_positions
+from fleetlake.operators.batching import feed_gaps
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
 from fleetlake.streaming.common import write_epoch
 
-log = logging.getLogger(__name__)
-
 CAPTURES_DDL = "feed string, capture_timestamp timestamp, arrival timestamp, seq bigint, epoch bigint"
 
 
@@ -135,6 +131,3 @@ def current_gaps(spark: SparkSession, root: str, before_epoch: int | None = None
     latest = caps.groupBy("feed").agg(F.max("epoch").alias("epoch"))
     return g.join(latest, ["feed", "epoch"]).select("feed", "gap_start", "gap_end", "gap_seconds")
 
-
-__all__ = ["sequence_positions", "start_batch_captures", "start_feed_gaps", "stream_batches_result",
-           "current_gaps"]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import checks, ingest, layers
+from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
 from fleetlake.streaming import jobs
@@ -59,8 +60,7 @@ def test_snapshot_ingest_survives_restart(spark, sf_small, root):
     jobs.stream_ingest_feed_snapshots(spark, landing, f"{root}/job")
     _land(spark, sf_small, "feed_snapshots", ["received_at", "snapshot_id"], 5, landing, [2, 3, 4])
     out = jobs.stream_ingest_feed_snapshots(spark, landing, f"{root}/job")
-    assert _same(out, read_table(spark, sf_small, "feed_snapshots").transform(
-        lambda s: __import__("fleetlake.sources.snapshots", fromlist=["x"]).flatten_snapshots(s)))
+    assert _same(out, flatten_snapshots(read_table(spark, sf_small, "feed_snapshots")))
 
 
 def test_batches_and_gaps_streams(spark, sf_small, root):
