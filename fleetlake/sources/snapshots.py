@@ -112,3 +112,25 @@ def flatten_snapshots(snapshots: DataFrame, keep: list[str] | None = None) -> Da
     shaped = with_shape(snapshots).where(F.col("pings") > 0)
     exploded = shaped.select(*keep, F.explode("_records").alias("_r"))
     return exploded.select(*keep, *record_to_ping(F.col("_r")))
+
+
+def read_landed_responses(spark, path: str, time_pattern: str = r"(\d{8}_\d{6})",
+                          time_format: str = "yyyyMMdd_HHmmss") -> DataFrame:
+    """Landed feed responses, one file each, as ``(feed, capture_timestamp,
+    received_at, body, file_path)``.
+
+    The feed is the file's parent folder; the capture time is read from the
+    file name (``time_pattern``/``time_format``) and falls back to the file's
+    modification time, which is also ``received_at``. Bodies are read whole,
+    so a response is never split across rows.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"))
+    stamp = F.regexp_extract("_name", time_pattern, 1)
+    named = F.when(stamp != "", F.try_to_timestamp(stamp, F.lit(time_format)))
+    feed = F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1)
+    return raw.select(feed.alias("feed"), F.coalesce(named, F.col("received_at")).alias("capture_timestamp"),
+                      "received_at", "body", "file_path")
