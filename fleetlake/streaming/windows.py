@@ -10,7 +10,7 @@ epoch, and the current value of a window is its row from the latest epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +46,6 @@ def start_ten_minute_windows(pings: DataFrame, log_path: str, checkpoint: str, w
 def current_windows(spark: SparkSession, log_path: str) -> DataFrame:
     """Each window's row from the latest epoch that emitted it."""
     log = spark.read.parquet(log_path)
-    latest = Window.partitionBy("window_start").orderBy(F.col("epoch").desc())
-    return (log.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-               .select("window_start", "window_end", "captures", "pings", "vehicles"))
+    latest = F.max_by(F.struct("window_end", "captures", "pings", "vehicles"), "epoch")
+    return (log.groupBy("window_start").agg(latest.alias("w"))
+               .select("window_start", "w.window_end", "w.captures", "w.pings", "w.vehicles"))
