@@ -103,12 +103,12 @@ def summary_from_state(partials: DataFrame, pairs: DataFrame, processed_at: Colu
     p = partials.join(vehicles, "linha", "left")
     return p.select(
         "linha", F.coalesce("total_veiculos", F.lit(0)).alias("total_veiculos"),
-        F.round(F.col("speed_sum") / F.col("speed_n"), 2).alias("velocidade_media_kmh"),
+        F.round(F.try_divide("speed_sum", "speed_n"), 2).alias("velocidade_media_kmh"),
         F.round("speed_max", 2).alias("velocidade_maxima_kmh"),
         F.round("speed_min", 2).alias("velocidade_minima_kmh"),
         "ultima_atualizacao",
-        F.round(F.col("lat_sum") / F.col("lat_n"), 6).alias("latitude_media"),
-        F.round(F.col("lon_sum") / F.col("lon_n"), 6).alias("longitude_media"),
+        F.round(F.try_divide("lat_sum", "lat_n"), 6).alias("latitude_media"),
+        F.round(F.try_divide("lon_sum", "lon_n"), 6).alias("longitude_media"),
         *[F.col(c).cast("long").alias(c) for c in _SUMMED[6:]],
         processed_at.alias("processado_em"),
     ).select(*GOLD_B_COLUMNS)
