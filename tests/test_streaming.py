@@ -135,3 +135,23 @@ def test_streaming_windows_use_no_python(spark):
         window_aggregates(df).explain(True)
     plan = buf.getvalue()
     assert "Aggregate" in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_gold_b_state_merges_like_batch(spark):
+    # Made-up bronze rows: line 7 has no speeds at all, line 8 spans two parts.
+    from fleetlake.operators.clean import enrich_chain_b
+    from fleetlake.operators.metrics import line_summary
+    from fleetlake.schemas import BRONZE_TABLE_DDL
+    from tests.fixtures import boundary_rows
+    extra = [r[:1] + ("v9", "7") + r[3:5] + (None,) + r[6:] for r in boundary_rows()[:3]]
+    rows = boundary_rows() + extra
+    part1 = spark.createDataFrame(rows[:9], BRONZE_TABLE_DDL)
+    part2 = spark.createDataFrame(rows[9:], BRONZE_TABLE_DDL)
+    stamp = F.current_timestamp()
+    b1, b2 = enrich_chain_b(part1, stamp), enrich_chain_b(part2, stamp)
+    pairs = lambda s: s.where(F.col("vehicle_id").isNotNull()).select(F.col("line").alias("linha"), "vehicle_id")
+    merged = sgold.merge_partials(sgold.line_partials(b1), sgold.line_partials(b2))
+    streamed = sgold.summary_from_state(merged, pairs(b1).unionByName(pairs(b2)).distinct(), stamp)
+    batch = line_summary(enrich_chain_b(part1.unionByName(part2), stamp))
+    assert _same(streamed, batch, drop=["processado_em"])
+    assert streamed.where("linha = '7'").first().velocidade_media_kmh is None
