@@ -95,39 +95,46 @@ def stream_batches_result(spark: SparkSession, root: str, n: int = 10) -> DataFr
 
 
 GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds bigint, epoch bigint"
+GAP_KEY = ["feed", "gap_start", "gap_end"]
 
 
 def start_feed_gaps(snapshots: DataFrame, root: str, checkpoint: str, threshold_seconds: int = 300,
                     available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Outage alerts: after each epoch the gaps of every feed that got new
-    captures are recomputed from its stored captures (one row per feed per
-    minute at most); gaps not reported before are logged as alerts once, and
-    gaps an out-of-order capture split or removed drop out of the current set."""
+    """Outage alerts on the snapshot stream.
+
+    For the feeds an epoch gave new captures, gaps are computed over their
+    stored captures with and without the epoch's own; the difference is
+    logged per epoch as gaps added (the alerts, each raised once) and gaps
+    removed (an out-of-order capture split or closed them). Both sides come
+    from the stored captures alone, so a replayed epoch logs exactly the same
+    rows, and only the changes are written, never the whole gap set. Captures
+    number one per feed per minute at most.
+    """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = add_new_captures(batch, root, epoch_id)
         touched = fresh.select("feed").distinct()
-        caps = stored_captures(spark, root).join(touched, "feed", "left_semi") \
-            .select("feed", "capture_timestamp")
-        gaps = feed_gaps(caps, threshold_seconds)
-        write_epoch(gaps, f"{root}/gaps", epoch_id)
-        before = current_gaps(spark, root, before_epoch=epoch_id)
-        alerts = gaps.join(before, ["feed", "gap_start", "gap_end"], "left_anti")
-        write_epoch(alerts, f"{root}/alerts", epoch_id)
+        caps = stored_captures(spark, root).join(touched, "feed", "left_semi")
+        now = feed_gaps(caps.select("feed", "capture_timestamp"), threshold_seconds)
+        before = feed_gaps(caps.where(F.col("epoch") < epoch_id).select("feed", "capture_timestamp"),
+                           threshold_seconds)
+        write_epoch(now.join(before, GAP_KEY, "left_anti"), f"{root}/gaps_added", epoch_id)
+        write_epoch(before.join(now, GAP_KEY, "left_anti"), f"{root}/gaps_removed", epoch_id)
 
     w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
 
-def current_gaps(spark: SparkSession, root: str, before_epoch: int | None = None) -> DataFrame:
-    """Each feed's gaps from the latest epoch that recomputed that feed."""
-    g = _read(spark, f"{root}/gaps", GAPS_DDL)
-    caps = stored_captures(spark, root)
-    if before_epoch is not None:
-        g = g.where(F.col("epoch") < before_epoch)
-        caps = caps.where(F.col("epoch") < before_epoch)
-    latest = caps.groupBy("feed").agg(F.max("epoch").alias("epoch"))
-    return g.join(latest, ["feed", "epoch"]).select("feed", "gap_start", "gap_end", "gap_seconds")
+def gap_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every gap alert raised, with the epoch that raised it."""
+    return _read(spark, f"{root}/gaps_added", GAPS_DDL)
+
 
+def current_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps added and not removed since. A removed gap never comes back:
+    captures are only ever added, so its ends are no longer consecutive."""
+    removed = _read(spark, f"{root}/gaps_removed", GAPS_DDL).select(*GAP_KEY)
+    return (gap_alerts(spark, root).join(removed, GAP_KEY, "left_anti")
+            .select("feed", "gap_start", "gap_end", "gap_seconds"))

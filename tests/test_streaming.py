@@ -155,3 +155,21 @@ def test_gold_b_state_merges_like_batch(spark):
     batch = line_summary(enrich_chain_b(part1.unionByName(part2), stamp))
     assert _same(streamed, batch, drop=["processado_em"])
     assert streamed.where("linha = '7'").first().velocidade_media_kmh is None
+
+
+def test_state_slots_survive_skipped_and_replayed_epochs(spark, tmp_path):
+    path = str(tmp_path / "state")
+    df = lambda v: spark.createDataFrame([(v,)], "v long")
+    prev, slot = sgold._previous_state(spark, path, 0)
+    assert prev is None and slot == 0
+    sgold._write_state(df(10), path, 0, slot)
+    prev, slot = sgold._previous_state(spark, path, 1)
+    assert prev.first().v == 10 and slot == 1
+    sgold._write_state(df(11), path, 1, slot)
+    # Epoch 2 wrote nothing; epoch 3 must build on epoch 1 and keep it intact.
+    prev, slot = sgold._previous_state(spark, path, 3)
+    assert prev.first().v == 11 and slot == 0
+    sgold._write_state(df(13), path, 3, slot)
+    # Replaying epoch 3 reads epoch 1's state again, not its own output.
+    prev, slot = sgold._previous_state(spark, path, 3)
+    assert prev.first().v == 11 and slot == 0
