@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.operators.batching import feed_gaps
+from fleetlake.functions.telemetry import whole_seconds_between
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
@@ -98,29 +98,71 @@ GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds big
 GAP_KEY = ["feed", "gap_start", "gap_end"]
 
 
+def gap_changes(captures: DataFrame, threshold_seconds: int = 300, key: str = "feed",
+                ts: str = "capture_timestamp", new: str = "is_new") -> tuple[DataFrame, DataFrame]:
+    """Gaps added and removed when the ``new`` captures join the old ones.
+
+    One ordered pass over the captures, per (key, day) with a per-day summary
+    linking days: a consecutive pair longer than the threshold is added when
+    either end is new; an old capture right after a run of new ones removes
+    the old gap from the last old capture before that run. Rows must be
+    unique per (key, ts).
+    """
+    thr = threshold_seconds * 1_000_000
+    d = captures.select(key, ts, new, F.to_date(ts).alias("_day"))
+    wd = Window.partitionBy(key, "_day").orderBy(ts)
+    before = wd.rowsBetween(Window.unboundedPreceding, -1)
+    d = (d.withColumn("_prev", F.lag(ts).over(wd))
+          .withColumn("_prev_new", F.lag(new).over(wd))
+          .withColumn("_last_old", F.last(F.when(~F.col(new), F.col(ts)), ignorenulls=True).over(before)))
+    days = d.groupBy(key, "_day").agg(
+        F.max(ts).alias("_d_last"), F.max_by(new, ts).alias("_d_last_new"),
+        F.max(F.when(~F.col(new), F.col(ts))).alias("_d_last_old"))
+    wk = Window.partitionBy(key).orderBy("_day")
+    days = days.select(key, "_day", F.lag("_d_last").over(wk).alias("_c_prev"),
+                       F.lag("_d_last_new").over(wk).alias("_c_prev_new"),
+                       F.last("_d_last_old", ignorenulls=True).over(
+                           wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_last_old"))
+    j = d.join(days, [key, "_day"])
+    prev = F.coalesce("_prev", "_c_prev")
+    prev_new = F.when(F.col("_prev").isNotNull(), F.col("_prev_new")).otherwise(F.col("_c_prev_new"))
+    last_old = F.coalesce("_last_old", "_c_last_old")
+    j = j.select(key, ts, new, prev.alias("_p"), prev_new.alias("_pn"), last_old.alias("_lo"))
+
+    def gaps(start: str, cond):
+        span = F.unix_micros(ts) - F.unix_micros(start)
+        return (j.where(F.col(start).isNotNull() & (span > thr) & cond)
+                 .select(key, F.col(start).alias("gap_start"), F.col(ts).alias("gap_end"),
+                         whole_seconds_between(start, ts).alias("gap_seconds")))
+
+    added = gaps("_p", F.col(new) | F.coalesce(F.col("_pn"), F.lit(False)))
+    removed = gaps("_lo", ~F.col(new) & F.coalesce(F.col("_pn"), F.lit(False)))
+    return added, removed
+
+
 def start_feed_gaps(snapshots: DataFrame, root: str, checkpoint: str, threshold_seconds: int = 300,
                     available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Outage alerts on the snapshot stream.
 
-    For the feeds an epoch gave new captures, gaps are computed over their
-    stored captures with and without the epoch's own; the difference is
-    logged per epoch as gaps added (the alerts, each raised once) and gaps
-    removed (an out-of-order capture split or closed them). Both sides come
-    from the stored captures alone, so a replayed epoch logs exactly the same
-    rows, and only the changes are written, never the whole gap set. Captures
-    number one per feed per minute at most.
+    For the feeds an epoch gave new captures, one ordered pass over their
+    stored captures (the epoch's own flagged new) yields the gaps the epoch
+    adds (the alerts, each raised once) and the gaps it removes (an
+    out-of-order capture split or closed them). Only those changes are logged
+    per epoch, and both are derived from the stored captures alone, so a
+    replayed epoch logs exactly the same rows. Captures number one per feed
+    per minute at most.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = add_new_captures(batch, root, epoch_id)
         touched = fresh.select("feed").distinct()
-        caps = stored_captures(spark, root).join(touched, "feed", "left_semi")
-        now = feed_gaps(caps.select("feed", "capture_timestamp"), threshold_seconds)
-        before = feed_gaps(caps.where(F.col("epoch") < epoch_id).select("feed", "capture_timestamp"),
-                           threshold_seconds)
-        write_epoch(now.join(before, GAP_KEY, "left_anti"), f"{root}/gaps_added", epoch_id)
-        write_epoch(before.join(now, GAP_KEY, "left_anti"), f"{root}/gaps_removed", epoch_id)
+        caps = (stored_captures(spark, root).where(F.col("epoch") <= epoch_id)
+                .join(touched, "feed", "left_semi")
+                .withColumn("is_new", F.col("epoch") == epoch_id))
+        added, removed = gap_changes(caps, threshold_seconds)
+        write_epoch(added, f"{root}/gaps_added", epoch_id)
+        write_epoch(removed, f"{root}/gaps_removed", epoch_id)
 
     w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

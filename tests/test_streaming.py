@@ -173,3 +173,33 @@ def test_state_slots_survive_skipped_and_replayed_epochs(spark, tmp_path):
     # Replaying epoch 3 reads epoch 1's state again, not its own output.
     prev, slot = sgold._previous_state(spark, path, 3)
     assert prev.first().v == 11 and slot == 0
+
+
+def _gaps(ts, thr=300):
+    ts = sorted(ts)
+    return {(a, b) for a, b in zip(ts, ts[1:]) if (b - a).total_seconds() > thr}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_gap_changes_match_brute_force(spark, seed):
+    import random
+    from datetime import timedelta
+    from fleetlake.streaming.captures import gap_changes
+    rnd = random.Random(seed)
+    t0 = datetime(2025, 10, 27, 22, 0)
+    # Made-up capture minutes over two days, with outages, in two feeds.
+    rows, want_added, want_removed = [], set(), set()
+    for feed in ("f1", "f2"):
+        minutes = sorted(rnd.sample(range(0, 3000), 120))
+        fresh = set(rnd.sample(minutes, 15))
+        ts = {m: t0 + timedelta(minutes=m, seconds=rnd.randint(0, 59)) for m in minutes}
+        old = [ts[m] for m in minutes if m not in fresh]
+        now = list(ts.values())
+        rows += [(feed, ts[m], m in fresh) for m in minutes]
+        before_g, now_g = _gaps(old), _gaps(now)
+        want_added |= {(feed, a, b) for a, b in now_g - before_g}
+        want_removed |= {(feed, a, b) for a, b in before_g - now_g}
+    caps = spark.createDataFrame(rows, "feed string, capture_timestamp timestamp, is_new boolean")
+    added, removed = gap_changes(caps)
+    assert {(r.feed, r.gap_start, r.gap_end) for r in added.collect()} == want_added
+    assert {(r.feed, r.gap_start, r.gap_end) for r in removed.collect()} == want_removed
