@@ -429,3 +429,54 @@ UNION ALL SELECT 'gold', 'period_of_day', period_of_day, count(*) FROM gold
 """
 
 COORDINATE_INTEGRITY_SQL = COORDINATE_INTEGRITY_BRONZE_SQL.replace("FROM gps_pings", "FROM silver")
+
+
+# ------------------------------------------------------- chain B checks
+# Chain B is published without checks; these apply the same check shapes with
+# chain B's rules, plus consistency of gold B's counts with silver B.
+
+SILVER_B_REQUIRED = ["timestamp", "vehicle_id", "line", "latitude", "longitude", "record_hash"]
+SILVER_B_RANGES = {"latitude": (-90.0, 90.0), "longitude": (-180.0, 180.0), "speed_kmh": (0.0, 120.0)}
+GOLD_B_REQUIRED = ["linha", "total_veiculos", "total_registros", "processado_em"]
+
+
+def silver_b_row_predicates() -> dict[str, Column]:
+    from fleetlake.functions.telemetry import BANDS_B, PERIODS_B
+    preds = {f"not_null_{c}": F.col(c).isNull() for c in SILVER_B_REQUIRED}
+    preds.update({f"range_{c}": out_of_range(c, lo, hi) for c, (lo, hi) in SILVER_B_RANGES.items()})
+    preds["accepted_speed_category"] = not_accepted("speed_category", list(BANDS_B))
+    preds["accepted_period_of_day"] = not_accepted("period_of_day", list(PERIODS_B))
+    preds["line_assigned"] = F.col("line") == "0"
+    preds["speed_anomalies"] = speed_anomaly() | F.isnan("speed_kmh")
+    return preds
+
+
+def gold_b_row_predicates() -> dict[str, Column]:
+    bands = F.col("veiculos_parados") + F.col("veiculos_lentos") + F.col("veiculos_moderados") \
+        + F.col("veiculos_rapidos")
+    periods = F.col("registros_manha") + F.col("registros_tarde") + F.col("registros_noite") \
+        + F.col("registros_madrugada")
+    preds = {f"not_null_{c}": F.col(c).isNull() for c in GOLD_B_REQUIRED}
+    preds["range_total_registros"] = out_of_range("total_registros", 0, None)
+    preds["band_totals"] = bands != F.col("total_registros")
+    preds["period_totals"] = periods != F.col("total_registros")
+    preds["direction_totals"] = (F.col("registros_ida") + F.col("registros_volta")) > F.col("total_registros")
+    return preds
+
+
+def chain_b_check_summary(silver_b: DataFrame, gold_b: DataFrame) -> DataFrame:
+    """(check_name, table_name, failures, status) for chain B: one aggregation
+    pass per table plus gold B's key uniqueness and its row total against
+    silver B."""
+    silver_wide = silver_b.agg(*_grouped_counts(silver_b_row_predicates()))
+    gold_wide = gold_b.agg(*_grouped_counts(gold_b_row_predicates()))
+    unique = (unique_combination(gold_b, ["linha"]).agg(F.count(F.lit(1)).alias("failures"))
+              .select(F.lit("unique_linha").alias("check_name"), F.lit("gold").alias("table_name"), "failures"))
+    # Silver B's row count minus gold B's row total: zero when they agree.
+    diff = (silver_b.agg(F.count(F.lit(1)).alias("_d"))
+            .unionByName(gold_b.agg((-F.coalesce(F.sum("total_registros"), F.lit(0))).alias("_d")))
+            .agg(F.sum("_d").alias("_d")))
+    totals = diff.select(F.lit("rows_reconcile").alias("check_name"), F.lit("gold").alias("table_name"),
+                         F.when(F.col("_d") != 0, 1).otherwise(0).cast("long").alias("failures"))
+    out = _union_all([unpivot_counts(silver_wide, "silver"), unpivot_counts(gold_wide, "gold"), unique, totals])
+    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))

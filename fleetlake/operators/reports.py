@@ -449,3 +449,19 @@ UNION ALL SELECT 'silver_b', count(*) FROM silver_b
 UNION ALL SELECT 'gold_a', count(*) FROM gold
 UNION ALL SELECT 'gold_b', count(*) FROM gold_b
 """
+
+
+def line_period_speed_profile(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Speed distribution per line and period of day over all silver A pings:
+    pings, vehicles, mean and sample deviation, and approximate median and 90th
+    percentile. The percentiles come from mergeable quantile sketches built
+    map-side (rank error about 1/``accuracy``), so a busy line needs no sort."""
+    s = F.col("speed_kmh")
+    return silver.groupBy("line", "period_of_day").agg(
+        F.count(F.lit(1)).alias("pings"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.round(F.avg(s), 2).alias("avg_speed_kmh"),
+        F.round(F.stddev_samp(s), 2).alias("stddev_speed_kmh"),
+        F.percentile_approx(s, 0.5, accuracy).alias("p50_speed_kmh"),
+        F.percentile_approx(s, 0.9, accuracy).alias("p90_speed_kmh"),
+    )

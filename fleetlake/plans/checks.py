@@ -136,3 +136,16 @@ def quality_check_suite(spark: SparkSession, tables_dir: str, as_of: datetime |
         as_of = datetime.fromisoformat(as_of)
     silver = silver_a(spark, tables_dir)
     return run_check_suite(spark, silver, line_metrics(silver), as_of, failures_dir)
+
+
+def check_suite_chain_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality checks on silver B and gold B built from bronze; warn only."""
+    from fleetlake.operators.clean import enrich_chain_b
+    from fleetlake.operators.metrics import line_summary
+    silver = enrich_chain_b(bronze(spark, tables_dir)).checkpoint()
+    summary = q.chain_b_check_summary(silver, line_summary(silver))
+    rows = summary.collect()  # one row per check
+    for r in rows:
+        if r.failures:
+            log.warning("chain B check %s on %s: %d failures", r.check_name, r.table_name, r.failures)
+    return spark.createDataFrame([tuple(r) for r in rows], SUMMARY_DDL)

@@ -102,3 +102,7 @@ def ten_minute_windows(spark: SparkSession, tables_dir: str, width_minutes: int
 
 def gold_lag(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     return r.gold_lag(silver_a(spark, tables_dir), stored_gold(spark, tables_dir), as_timestamp(as_of))
+
+
+def line_period_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.line_period_speed_profile(silver_a(spark, tables_dir))

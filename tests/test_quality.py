@@ -70,3 +70,19 @@ def test_suite_summarises_29_checks(spark, tmp_path):
     assert rows[("range_speed_kmh", "silver")].failures == 2
     stored = spark.read.parquet(str(tmp_path / "failures" / "silver_speed_anomalies"))
     assert stored.count() == 2
+
+
+def test_chain_b_checks_on_boundary_rows(spark):
+    from fleetlake.operators.clean import enrich_chain_b
+    from fleetlake.operators.metrics import line_summary
+    silver = enrich_chain_b(boundary_bronze(spark))
+    rows = {(r.check_name, r.table_name): r.failures
+            for r in q.chain_b_check_summary(silver, line_summary(silver)).collect()}
+    failing = {k: v for k, v in rows.items() if v}
+    # r14 has no id (so no hash), r11 is at -1 km/h, r14 at 81 km/h.
+    assert failing == {("not_null_vehicle_id", "silver"): 1, ("not_null_record_hash", "silver"): 1,
+                       ("range_speed_kmh", "silver"): 1, ("speed_anomalies", "silver"): 2}
+    assert rows[("rows_reconcile", "gold")] == 0 and rows[("band_totals", "gold")] == 0
+    broken = line_summary(silver).withColumn("total_registros", F.col("total_registros") + 1)
+    bad = {r.check_name: r.failures for r in q.chain_b_check_summary(silver, broken).collect()}
+    assert bad["band_totals"] == 3 and bad["period_totals"] == 3 and bad["rows_reconcile"] == 1

@@ -78,3 +78,24 @@ def test_approx_fleet_within_bound(spark, sf_small):
     bad = j.where(F.abs(F.col("approx_vehicles") - F.col("active_vehicles"))
                   > F.greatest(F.col("active_vehicles") * 0.05, F.lit(1.0)))
     assert bad.count() == 0 and j.count() == exact.count()
+
+
+def test_speed_profile_percentiles_rank_correctly(spark, sf_small):
+    import math
+    from collections import defaultdict
+    from fleetlake.plans import layers
+    speeds = defaultdict(list)
+    for row in layers.silver_a(spark, sf_small).select("line", "period_of_day", "speed_kmh").collect():
+        if row.speed_kmh is not None:
+            speeds[(row.line, row.period_of_day)].append(row.speed_kmh)
+    prof = jobs.line_period_speed_profile(spark, sf_small).collect()
+    assert len(prof) == len({(r.line, r.period_of_day) for r in prof})
+    for r in prof:
+        xs = sorted(speeds.get((r.line, r.period_of_day), []))
+        if not xs:
+            assert r.p50_speed_kmh is None
+            continue
+        for p, v in ((0.5, r.p50_speed_kmh), (0.9, r.p90_speed_kmh)):
+            below = sum(x < v for x in xs)
+            at_most = sum(x <= v for x in xs)
+            assert v in xs and below <= math.ceil(p * len(xs)) <= at_most, (r, p)
