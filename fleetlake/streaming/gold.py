@@ -1,11 +1,12 @@
 """Gold refresh and row-check counts on the bronze ping stream.
 
-Each epoch first stores its pings in the bronze store (``epoch=<id>``, so a
-replay overwrites the same folder), then:
+Each epoch first stores its pings in the bronze store
+(``capture_date=<day>/epoch=<id>``, so a replay overwrites the same folders),
+then:
 
 * gold A: the capture dates the epoch touched are recomputed from the bronze
-  store (a capture-time range filter reaches the scan) and only those day
-  partitions are overwritten, which equals a full rebuild because silver A's
+  store (stored by capture date, so only those days are listed and read) and
+  only those day partitions are overwritten, which equals a full rebuild because silver A's
   deduplication key fixes the date;
 * gold B: a small per-line state (sums, counts, extremes and the distinct
   (line, vehicle) pairs) is merged with the epoch's partials into a new state
@@ -19,7 +20,7 @@ Late rows for old dates simply touch those dates again; nothing is dropped.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.checks import run_check_suite
 from fleetlake.plans.sinks import write_gold_line_metrics, write_gold_line_summary
 from fleetlake.schemas import BRONZE_TABLE_DDL, GOLD_A_COLUMNS, GOLD_A_DDL, GOLD_B_COLUMNS
-from fleetlake.streaming.common import write_epoch
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +42,26 @@ def _touched_dates(batch: DataFrame) -> list[date | None]:
     return [r[0] for r in batch.select(F.to_date("capture_timestamp")).distinct().collect()]
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _store_bronze(batch: DataFrame, path: str, epoch_id: int) -> None:
+    """Append one epoch's pings to the bronze store, laid out as
+    ``capture_date=<day>/epoch=<id>``; the dynamic overwrite of exactly those
+    partitions makes a replayed epoch rewrite its own files only."""
+    (batch.withColumn("capture_date", F.to_date("capture_timestamp"))
+          .withColumn("epoch", F.lit(epoch_id).cast("long"))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("capture_date", "epoch").parquet(path))
+
+
 def _bronze_on(spark: SparkSession, bronze_path: str, days: list[date | None]) -> DataFrame:
-    """Stored bronze rows captured on ``days``; the timestamp ranges are pushed
-    to the Parquet scan."""
-    b = spark.read.schema(BRONZE_TABLE_DDL + ", epoch bigint").parquet(bronze_path).drop("epoch")
-    ts = F.col("capture_timestamp")
-    cond: Column | None = None
-    for d in days:
-        if d is None:
-            c = ts.isNull()
-        else:
-            lo = datetime.combine(d, datetime.min.time())
-            c = (ts >= F.lit(lo).cast("timestamp")) & (ts < F.lit(lo + timedelta(days=1)).cast("timestamp"))
-        cond = c if cond is None else cond | c
-    return b.where(cond) if cond is not None else b.limit(0)
+    """Stored bronze rows captured on ``days``. Only those days' directories
+    are listed and read, however long the store's history."""
+    dirs = [f"{bronze_path}/capture_date={NULL_PARTITION if d is None else d.isoformat()}" for d in days]
+    return (spark.read.schema(BRONZE_TABLE_DDL + ", capture_date date, epoch bigint")
+                 .option("basePath", bronze_path).parquet(*dirs)
+                 .drop("capture_date", "epoch"))
 
 
 # ------------------------------------------------------------ gold B state
@@ -159,7 +165,7 @@ def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: date
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch, bronze_path, epoch_id)
+        _store_bronze(batch, bronze_path, epoch_id)
         days = _touched_dates(batch)
         if not days:
             return
@@ -235,7 +241,7 @@ def start_row_checks(pings: DataFrame, root: str, checkpoint: str, as_of: dateti
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch, bronze_path, epoch_id)
+        _store_bronze(batch, bronze_path, epoch_id)
         days = _touched_dates(batch)
         if not days:
             return
