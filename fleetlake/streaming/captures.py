@@ -1,10 +1,15 @@
 """Count-window batching and outage alerts on the live snapshot stream.
 
-State is a table of distinct usable captures, appended once per epoch under
-``captures/epoch=<id>`` with each capture's 1-based arrival position per feed.
-An epoch reads only earlier epochs' captures, so a replayed epoch rewrites
-exactly the same rows, and a restart resumes from the stored captures: the
-open batch is the tail of that table and is never written out.
+Usable captures are stored once, when first seen, under
+``captures/capture_date=<day>/epoch=<id>`` with their 1-based arrival
+position per feed; a repeated delivery is recognised by looking up only the
+days of the epoch's captures. Two small states sit beside them in alternating
+slots (see ``streaming.common.previous_state``): the last position per feed,
+and the open batch of each feed (at most N-1 captures). Closing a batch
+therefore needs the open batch and the epoch's own captures only, never the
+history. Every write is either an epoch's own partition or the slot the
+epoch owns, so a replayed epoch rewrites exactly the same rows, and a restart
+resumes the open batch from its state; it is never written out.
 """
 
 from __future__ import annotations
@@ -17,38 +22,67 @@ from fleetlake.functions.telemetry import whole_seconds_between
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
-from fleetlake.streaming.common import write_epoch
+from fleetlake.streaming.common import previous_state, write_epoch, write_state
 
-CAPTURES_DDL = "feed string, capture_timestamp timestamp, arrival timestamp, seq bigint, epoch bigint"
+CAPTURES_DDL = ("feed string, capture_timestamp timestamp, arrival timestamp, seq bigint, "
+                "capture_date date, epoch bigint")
+PINGS_DDL = ("feed string, capture_timestamp timestamp, vehicle_id string, line string, latitude double, "
+             "longitude double, speed double, timestamp_gps bigint, placa string, sentido string, "
+             "trajeto string, raw_data string, capture_date date, epoch bigint")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.schema(ddl).parquet(path)
-    except Exception:  # no epoch stored yet
+    except Exception:  # nothing stored yet
         return spark.createDataFrame([], ddl)
 
 
-def stored_captures(spark: SparkSession, root: str, before_epoch: int | None = None) -> DataFrame:
-    caps = _read(spark, f"{root}/captures", CAPTURES_DDL)
-    return caps if before_epoch is None else caps.where(F.col("epoch") < before_epoch)
+def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFrame:
+    """Rows stored under the given ``capture_date`` partitions only."""
+    if not days:
+        return spark.createDataFrame([], ddl)
+    names = ",".join(NULL_PARTITION if d is None else d.isoformat() for d in days)
+    try:
+        return spark.read.schema(ddl).option("basePath", path).parquet(f"{path}/capture_date={{{names}}}")
+    except Exception:  # none of those days stored yet
+        return spark.createDataFrame([], ddl)
+
+
+def _write_days(df: DataFrame, path: str, epoch_id: int) -> None:
+    (df.withColumn("epoch", F.lit(epoch_id).cast("long"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("capture_date", "epoch").parquet(path))
+
+
+def stored_captures(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, f"{root}/captures", CAPTURES_DDL)
 
 
-def add_new_captures(snapshots: DataFrame, root: str, epoch_id: int) -> DataFrame:
+def register_captures(snapshots: DataFrame, root: str, epoch_id: int) -> tuple[DataFrame, DataFrame, list]:
     """Store this epoch's first-seen usable captures, numbered after the feed's
-    earlier captures in arrival order; returns them (with ``seq``)."""
+    earlier captures in arrival order. Returns the new captures, the new
+    per-feed last positions, and the days the new captures fall on."""
     spark = snapshots.sparkSession
     usable = (with_shape(snapshots).where(F.col("pings") > 0)
-              .groupBy("feed", "capture_timestamp").agg(F.min("received_at").alias("arrival")))
-    prior = stored_captures(spark, root, epoch_id)
+              .groupBy("feed", "capture_timestamp").agg(F.min("received_at").alias("arrival"))
+              .withColumn("capture_date", F.to_date("capture_timestamp")))
+    days = [r[0] for r in usable.select("capture_date").distinct().collect()]  # a handful of days
+    prior = _read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") < epoch_id)
     fresh = usable.join(prior.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_anti")
-    base = prior.groupBy("feed").agg(F.max("seq").alias("_base"))
+    counters, slot = previous_state(spark, f"{root}/feed_positions", epoch_id)
+    if counters is None:
+        counters = spark.createDataFrame([], "feed string, last_seq bigint")
     order = Window.partitionBy("feed").orderBy("arrival", "capture_timestamp")
-    fresh = (fresh.join(base, "feed", "left")
-             .withColumn("seq", (F.coalesce("_base", F.lit(0)) + F.row_number().over(order)).cast("long"))
-             .select("feed", "capture_timestamp", "arrival", "seq"))
-    write_epoch(fresh, f"{root}/captures", epoch_id)
-    return spark.read.schema(CAPTURES_DDL).parquet(f"{root}/captures").where(F.col("epoch") == epoch_id)
+    fresh = (fresh.join(counters, "feed", "left")
+             .withColumn("seq", (F.coalesce("last_seq", F.lit(0)) + F.row_number().over(order)).cast("long"))
+             .select("feed", "capture_timestamp", "arrival", "seq", "capture_date"))
+    _write_days(fresh, f"{root}/captures", epoch_id)
+    fresh = _read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") == epoch_id)
+    merged = (counters.unionByName(fresh.groupBy("feed").agg(F.max("seq").alias("last_seq")))
+              .groupBy("feed").agg(F.max("last_seq").alias("last_seq")))
+    return fresh, write_state(merged, f"{root}/feed_positions", epoch_id, slot), days
 
 
 def batches_of(captures: DataFrame, n: int) -> DataFrame:
@@ -69,21 +103,30 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = add_new_captures(batch, root, epoch_id)
-        write_epoch(flatten_snapshots(first_deliveries(batch), keep=["feed", "capture_timestamp"])
-                    .join(fresh.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_semi"),
-                    f"{root}/pings", epoch_id)
-        closed = fresh.where(F.col("seq") % n == 0).select(
-            "feed", (F.col("seq") / n - 1).cast("long").alias("batch_index"))
-        if closed.isEmpty():
+        fresh, positions, days = register_captures(batch, root, epoch_id)
+        pings = (flatten_snapshots(first_deliveries(batch), keep=["feed", "capture_timestamp"])
+                 .join(fresh.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_semi")
+                 .withColumn("capture_date", F.to_date("capture_timestamp")))
+        _write_days(pings, f"{root}/pings", epoch_id)
+        opened, slot = previous_state(spark, f"{root}/open_batch", epoch_id)
+        pool = fresh.select("feed", "capture_timestamp", "seq", "capture_date")
+        if opened is not None:
+            pool = opened.unionByName(pool)
+        pool = (pool.join(positions, "feed")
+                .withColumn("batch_index", F.floor((F.col("seq") - 1) / n).cast("long"))
+                .withColumn("_closed", F.col("batch_index") < F.floor(F.col("last_seq") / n)))
+        write_state(pool.where(~F.col("_closed")).select("feed", "capture_timestamp", "seq", "capture_date"),
+                    f"{root}/open_batch", epoch_id, slot)
+        members = pool.where("_closed").select("feed", "capture_timestamp", "batch_index", "capture_date")
+        member_days = [r[0] for r in members.select("capture_date").distinct().collect()]  # N per batch
+        if not member_days:
             return
-        caps = stored_captures(spark, root).withColumn("batch_index", F.floor((F.col("seq") - 1) / n).cast("long"))
-        members = caps.join(closed, ["feed", "batch_index"], "left_semi")
         names = members.groupBy("feed", "batch_index").agg(
             batch_file_name(F.max("capture_timestamp")).alias("batch_file"))
         members = members.join(names, ["feed", "batch_index"]).select("feed", "capture_timestamp", "batch_file")
-        pings = spark.read.parquet(f"{root}/pings").drop("epoch")
-        write_batches_csv(pings.join(members, ["feed", "capture_timestamp"]), landing, mode="overwrite")
+        stored = _read_days(spark, f"{root}/pings", PINGS_DDL, member_days).where(F.col("epoch") <= epoch_id)
+        write_batches_csv(stored.drop("capture_date", "epoch").join(members, ["feed", "capture_timestamp"]),
+                          landing, mode="overwrite")
 
     w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
@@ -155,7 +198,7 @@ def start_feed_gaps(snapshots: DataFrame, root: str, checkpoint: str, threshold_
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = add_new_captures(batch, root, epoch_id)
+        fresh, _positions, _days = register_captures(batch, root, epoch_id)
         touched = fresh.select("feed").distinct()
         caps = (stored_captures(spark, root).where(F.col("epoch") <= epoch_id)
                 .join(touched, "feed", "left_semi")

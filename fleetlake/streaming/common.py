@@ -10,6 +10,7 @@ the epoch's own partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -50,3 +51,47 @@ def committed_epochs(spark: SparkSession, path: str) -> int | None:
         return None
     row = df.selectExpr("max(epoch)").collect()[0]
     return row[0]
+
+
+SLOTS = (0, 1)
+
+
+def _read_slot(spark: SparkSession, path: str, slot: int) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(f"{path}/slot={slot}")
+    except Exception:  # slot not written yet
+        return None
+    return df if "_epoch" in df.columns else None
+
+
+def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataFrame | None, int]:
+    """The newest state written before ``epoch_id`` and the slot to write next.
+
+    State lives in two slots. Each epoch reads the slot holding the newest
+    earlier state and overwrites the other one, so a failed or replayed epoch
+    always finds its input intact, and the stored state never grows with the
+    number of epochs. An empty state is still a state: every write carries a
+    marker row with its epoch.
+    """
+    best, best_epoch, best_slot = None, -1, None
+    for slot in SLOTS:
+        df = _read_slot(spark, path, slot)
+        if df is None:
+            continue
+        e = df.where(F.col("_epoch") < epoch_id).agg(F.max("_epoch")).collect()[0][0]
+        if e is not None and e > best_epoch:
+            best_epoch, best_slot = e, slot
+            best = df.where((F.col("_epoch") == e) & ~F.col("_marker")).drop("_epoch", "_marker")
+    target = 0 if best_slot is None else 1 - best_slot
+    return best, target
+
+
+def write_state(df: DataFrame, path: str, epoch_id: int, slot: int) -> DataFrame:
+    """Overwrite ``slot`` with ``df`` as the state of ``epoch_id``; returns it re-read."""
+    target = f"{path}/slot={slot}"
+    marker = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    rows = df.withColumn("_marker", F.lit(False)).unionByName(marker.withColumn("_marker", F.lit(True)))
+    rows.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(target)
+    return (df.sparkSession.read.parquet(target).where(~F.col("_marker"))
+            .drop("_epoch", "_marker"))

@@ -33,6 +33,7 @@ from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.checks import run_check_suite
 from fleetlake.plans.sinks import write_gold_line_metrics, write_gold_line_summary
 from fleetlake.schemas import BRONZE_TABLE_DDL, GOLD_A_COLUMNS, GOLD_A_DDL, GOLD_B_COLUMNS
+from fleetlake.streaming.common import previous_state, write_state
 
 log = logging.getLogger(__name__)
 
@@ -120,43 +121,6 @@ def summary_from_state(partials: DataFrame, pairs: DataFrame, processed_at: Colu
     ).select(*GOLD_B_COLUMNS)
 
 
-SLOTS = (0, 1)
-
-
-def _read_slot(spark: SparkSession, path: str, slot: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(f"{path}/slot={slot}")
-    except Exception:  # slot not written yet
-        return None
-    return df if "_epoch" in df.columns else None
-
-
-def _previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataFrame | None, int]:
-    """The newest state written before ``epoch_id`` and the slot to write next.
-
-    State lives in two slots. Each epoch reads the slot holding the newest
-    earlier state and overwrites the other one, so a failed or replayed epoch
-    always finds its input intact, and the stored state never grows with the
-    number of epochs.
-    """
-    best, best_epoch, best_slot = None, -1, None
-    for slot in SLOTS:
-        df = _read_slot(spark, path, slot)
-        if df is None:
-            continue
-        e = df.where(F.col("_epoch") < epoch_id).agg(F.max("_epoch")).collect()[0][0]
-        if e is not None and e > best_epoch:
-            best, best_epoch, best_slot = df.where(F.col("_epoch") == e).drop("_epoch"), e, slot
-    target = 0 if best_slot is None else 1 - best_slot
-    return best, target
-
-
-def _write_state(df: DataFrame, path: str, epoch_id: int, slot: int) -> DataFrame:
-    target = f"{path}/slot={slot}"
-    df.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target).drop("_epoch")
-
-
 # ------------------------------------------------------------------ stream
 
 def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: datetime | None = None,
@@ -178,14 +142,14 @@ def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: date
         partials = line_partials(silver_b)
         pairs = silver_b.where(F.col("vehicle_id").isNotNull()).select(F.col("line").alias("linha"),
                                                                        "vehicle_id").distinct()
-        prev_p, slot_p = _previous_state(spark, f"{root}/state_partials", epoch_id)
-        prev_v, slot_v = _previous_state(spark, f"{root}/state_pairs", epoch_id)
+        prev_p, slot_p = previous_state(spark, f"{root}/state_partials", epoch_id)
+        prev_v, slot_v = previous_state(spark, f"{root}/state_pairs", epoch_id)
         if prev_p is not None:
             partials = merge_partials(prev_p, partials)
         if prev_v is not None:
             pairs = prev_v.unionByName(pairs).distinct()
-        state_p = _write_state(partials, f"{root}/state_partials", epoch_id, slot_p)
-        state_v = _write_state(pairs, f"{root}/state_pairs", epoch_id, slot_v)
+        state_p = write_state(partials, f"{root}/state_partials", epoch_id, slot_p)
+        state_v = write_state(pairs, f"{root}/state_pairs", epoch_id, slot_v)
         write_gold_line_summary(summary_from_state(state_p, state_v, stamp), gold_b_path)
 
         stored_a = spark.read.schema(GOLD_A_DDL).parquet(gold_a_path)

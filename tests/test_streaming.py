@@ -15,6 +15,7 @@ from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
 from fleetlake.streaming import jobs
+from fleetlake.streaming.common import previous_state, write_state
 
 AS_OF = datetime(2025, 11, 5, tzinfo=timezone.utc)
 
@@ -160,19 +161,24 @@ def test_gold_b_state_merges_like_batch(spark):
 def test_state_slots_survive_skipped_and_replayed_epochs(spark, tmp_path):
     path = str(tmp_path / "state")
     df = lambda v: spark.createDataFrame([(v,)], "v long")
-    prev, slot = sgold._previous_state(spark, path, 0)
+    prev, slot = previous_state(spark, path, 0)
     assert prev is None and slot == 0
-    sgold._write_state(df(10), path, 0, slot)
-    prev, slot = sgold._previous_state(spark, path, 1)
+    write_state(df(10), path, 0, slot)
+    prev, slot = previous_state(spark, path, 1)
     assert prev.first().v == 10 and slot == 1
-    sgold._write_state(df(11), path, 1, slot)
+    write_state(df(11), path, 1, slot)
     # Epoch 2 wrote nothing; epoch 3 must build on epoch 1 and keep it intact.
-    prev, slot = sgold._previous_state(spark, path, 3)
+    prev, slot = previous_state(spark, path, 3)
     assert prev.first().v == 11 and slot == 0
-    sgold._write_state(df(13), path, 3, slot)
+    write_state(df(13), path, 3, slot)
     # Replaying epoch 3 reads epoch 1's state again, not its own output.
-    prev, slot = sgold._previous_state(spark, path, 3)
+    prev, slot = previous_state(spark, path, 3)
     assert prev.first().v == 11 and slot == 0
+    # An empty state written by epoch 4 is the current state for epoch 5.
+    prev, slot = previous_state(spark, path, 4)
+    write_state(df(0).limit(0), path, 4, slot)
+    prev, slot = previous_state(spark, path, 5)
+    assert prev is not None and prev.count() == 0
 
 
 def _gaps(ts, thr=300):
@@ -203,3 +209,34 @@ def test_gap_changes_match_brute_force(spark, seed):
     added, removed = gap_changes(caps)
     assert {(r.feed, r.gap_start, r.gap_end) for r in added.collect()} == want_added
     assert {(r.feed, r.gap_start, r.gap_end) for r in removed.collect()} == want_removed
+
+
+def test_batches_close_exactly_at_epoch_ends(spark, tmp_path):
+    # Made-up responses: 20 one-minute captures of one feed, landed as two files
+    # of ten; the second file also repeats a capture of the first.
+    from datetime import timedelta
+    from fleetlake.operators.batching import assign_batches, usable_captures
+    from fleetlake.schemas import FEED_SNAPSHOTS_DDL
+    t0 = datetime(2025, 10, 27, 23, 55)
+    rows = [(i, "f", t0 + timedelta(minutes=i), t0 + timedelta(minutes=i, seconds=5),
+             '[{"codigo": "v%d", "linha": "10"}]' % i) for i in range(20)]
+    rows.append((99, "f", t0, t0 + timedelta(hours=1), rows[0][4]))
+    landing = str(tmp_path / "landing")
+    parts = [rows[:10], rows[10:]]
+    seen = set()
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, FEED_SNAPSHOTS_DDL).coalesce(1).write.mode("append").parquet(landing)
+        for f in os.listdir(landing):
+            if f.startswith("part-") and f not in seen:
+                os.utime(os.path.join(landing, f), (1_700_000_000 + 60 * i,) * 2)
+                seen.add(f)
+    out = jobs.stream_batch_captures(spark, landing, str(tmp_path / "job"))
+    whole = spark.createDataFrame(rows, FEED_SNAPSHOTS_DDL)
+    assert _same(out, assign_batches(usable_captures(whole)))
+    assert out.where("is_complete").select("batch_index").distinct().count() == 2
+    files = [f for d, _, fs in os.walk(str(tmp_path / "job" / "landing")) for f in fs if f.endswith(".csv")]
+    assert len(files) == 2
+    for d, _, fs in os.walk(str(tmp_path / "job" / "landing")):
+        for f in fs:
+            if f.endswith(".csv"):
+                assert len(open(os.path.join(d, f)).read().strip().split("\n")) == 11
