@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.telemetry import whole_seconds_between
+from fleetlake.operators.batching import sequence_positions
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
@@ -60,10 +61,15 @@ def stored_captures(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, f"{root}/captures", CAPTURES_DDL)
 
 
-def register_captures(snapshots: DataFrame, root: str, epoch_id: int) -> tuple[DataFrame, DataFrame, list]:
+POSITIONS_DDL = "feed string, last_seq bigint, first_ts timestamp, last_ts timestamp"
+
+
+def register_captures(snapshots: DataFrame, root: str,
+                      epoch_id: int) -> tuple[DataFrame, DataFrame, DataFrame, list]:
     """Store this epoch's first-seen usable captures, numbered after the feed's
-    earlier captures in arrival order. Returns the new captures, the new
-    per-feed last positions, and the days the new captures fall on."""
+    earlier captures in arrival order. Returns the new captures, the per-feed
+    state before and after them (last position, first and last capture time),
+    and the days the new captures fall on."""
     spark = snapshots.sparkSession
     usable = (with_shape(snapshots).where(F.col("pings") > 0)
               .groupBy("feed", "capture_timestamp").agg(F.min("received_at").alias("arrival"))
@@ -73,16 +79,19 @@ def register_captures(snapshots: DataFrame, root: str, epoch_id: int) -> tuple[D
     fresh = usable.join(prior.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_anti")
     counters, slot = previous_state(spark, f"{root}/feed_positions", epoch_id)
     if counters is None:
-        counters = spark.createDataFrame([], "feed string, last_seq bigint")
+        counters = spark.createDataFrame([], POSITIONS_DDL)
     order = Window.partitionBy("feed").orderBy("arrival", "capture_timestamp")
     fresh = (fresh.join(counters, "feed", "left")
              .withColumn("seq", (F.coalesce("last_seq", F.lit(0)) + F.row_number().over(order)).cast("long"))
              .select("feed", "capture_timestamp", "arrival", "seq", "capture_date"))
     _write_days(fresh, f"{root}/captures", epoch_id)
     fresh = _read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") == epoch_id)
-    merged = (counters.unionByName(fresh.groupBy("feed").agg(F.max("seq").alias("last_seq")))
-              .groupBy("feed").agg(F.max("last_seq").alias("last_seq")))
-    return fresh, write_state(merged, f"{root}/feed_positions", epoch_id, slot), days
+    added = fresh.groupBy("feed").agg(F.max("seq").alias("last_seq"), F.min("capture_timestamp").alias("first_ts"),
+                                      F.max("capture_timestamp").alias("last_ts"))
+    merged = (counters.unionByName(added).groupBy("feed")
+              .agg(F.max("last_seq").alias("last_seq"), F.min("first_ts").alias("first_ts"),
+                   F.max("last_ts").alias("last_ts")))
+    return fresh, counters, write_state(merged, f"{root}/feed_positions", epoch_id, slot), days
 
 
 def batches_of(captures: DataFrame, n: int) -> DataFrame:
@@ -103,7 +112,7 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh, positions, days = register_captures(batch, root, epoch_id)
+        fresh, _before, positions, days = register_captures(batch, root, epoch_id)
         pings = (flatten_snapshots(first_deliveries(batch), keep=["feed", "capture_timestamp"])
                  .join(fresh.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_semi")
                  .withColumn("capture_date", F.to_date("capture_timestamp")))
@@ -141,71 +150,83 @@ GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds big
 GAP_KEY = ["feed", "gap_start", "gap_end"]
 
 
-def gap_changes(captures: DataFrame, threshold_seconds: int = 300, key: str = "feed",
-                ts: str = "capture_timestamp", new: str = "is_new") -> tuple[DataFrame, DataFrame]:
-    """Gaps added and removed when the ``new`` captures join the old ones.
+def gap_update(points: DataFrame, positions: DataFrame, gaps: DataFrame,
+               threshold_seconds: int = 300) -> tuple[DataFrame, DataFrame]:
+    """Gaps added and removed when new captures join a feed's history.
 
-    One ordered pass over the captures, per (key, day) with a per-day summary
-    linking days: a consecutive pair longer than the threshold is added when
-    either end is new; an old capture right after a run of new ones removes
-    the old gap from the last old capture before that run. Rows must be
-    unique per (key, ts).
+    ``points`` are the new captures (feed, capture_timestamp), ``positions``
+    each feed's first and last earlier capture, ``gaps`` its current gaps. A
+    new capture can only change the one interval it falls in: a current gap,
+    or the open stretch before the first or after the last capture (a capture
+    between two close ones changes nothing). Each point finds that interval
+    with an as-of pass over the feed's intervals, whose number is the feed's
+    outages, not its captures. Consecutive pairs among the points and their
+    interval's ends, in one ordered pass split by day, give the added gaps;
+    the real gaps that received points are removed.
     """
     thr = threshold_seconds * 1_000_000
-    d = captures.select(key, ts, new, F.to_date(ts).alias("_day"))
-    wd = Window.partitionBy(key, "_day").orderBy(ts)
-    before = wd.rowsBetween(Window.unboundedPreceding, -1)
-    d = (d.withColumn("_prev", F.lag(ts).over(wd))
-          .withColumn("_prev_new", F.lag(new).over(wd))
-          .withColumn("_last_old", F.last(F.when(~F.col(new), F.col(ts)), ignorenulls=True).over(before)))
-    days = d.groupBy(key, "_day").agg(
-        F.max(ts).alias("_d_last"), F.max_by(new, ts).alias("_d_last_new"),
-        F.max(F.when(~F.col(new), F.col(ts))).alias("_d_last_old"))
-    wk = Window.partitionBy(key).orderBy("_day")
-    days = days.select(key, "_day", F.lag("_d_last").over(wk).alias("_c_prev"),
-                       F.lag("_d_last_new").over(wk).alias("_c_prev_new"),
-                       F.last("_d_last_old", ignorenulls=True).over(
-                           wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_c_last_old"))
-    j = d.join(days, [key, "_day"])
-    prev = F.coalesce("_prev", "_c_prev")
-    prev_new = F.when(F.col("_prev").isNotNull(), F.col("_prev_new")).otherwise(F.col("_c_prev_new"))
-    last_old = F.coalesce("_last_old", "_c_last_old")
-    j = j.select(key, ts, new, prev.alias("_p"), prev_new.alias("_pn"), last_old.alias("_lo"))
-
-    def gaps(start: str, cond):
-        span = F.unix_micros(ts) - F.unix_micros(start)
-        return (j.where(F.col(start).isNotNull() & (span > thr) & cond)
-                 .select(key, F.col(start).alias("gap_start"), F.col(ts).alias("gap_end"),
-                         whole_seconds_between(start, ts).alias("gap_seconds")))
-
-    added = gaps("_p", F.col(new) | F.coalesce(F.col("_pn"), F.lit(False)))
-    removed = gaps("_lo", ~F.col(new) & F.coalesce(F.col("_pn"), F.lit(False)))
+    real = gaps.select("feed", F.col("gap_start").alias("lo"), F.col("gap_end").alias("hi"), F.lit(True).alias("real"))
+    head = positions.select("feed", F.lit(None).cast("timestamp").alias("lo"), F.col("first_ts").alias("hi"),
+                            F.lit(False).alias("real"))
+    tail = positions.select("feed", F.col("last_ts").alias("lo"), F.lit(None).cast("timestamp").alias("hi"),
+                            F.lit(False).alias("real"))
+    unseen = (points.select("feed").distinct().join(positions.select("feed"), "feed", "left_anti")
+              .select("feed", F.lit(None).cast("timestamp").alias("lo"), F.lit(None).cast("timestamp").alias("hi"),
+                      F.lit(False).alias("real")))
+    intervals = real.unionByName(head).unionByName(tail).unionByName(unseen)
+    floor_ts = F.lit("0001-01-01 00:00:00").cast("timestamp")
+    events = (intervals.select("feed", F.coalesce("lo", floor_ts).alias("t"), F.lit(0).alias("_kind"),
+                               F.struct("lo", "hi", "real").alias("iv"))
+              .unionByName(points.select("feed", F.col("capture_timestamp").alias("t"), F.lit(1).alias("_kind"),
+                                         F.lit(None).cast("struct<lo:timestamp,hi:timestamp,real:boolean>")
+                                         .alias("iv"))))
+    w = Window.partitionBy("feed").orderBy("t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (events.withColumn("_iv", F.last("iv", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+              .select("feed", "t", F.col("_iv.lo").alias("lo"), F.col("_iv.hi").alias("hi"),
+                      F.col("_iv.real").alias("real")))
+    inside = placed.where((F.col("lo").isNull() | (F.col("lo") < F.col("t")))
+                          & (F.col("hi").isNull() | (F.col("t") < F.col("hi"))))
+    touched = inside.select("feed", "lo", "hi", "real").distinct()
+    interval_key = F.concat_ws("|", "feed", F.coalesce(F.col("lo").cast("string"), F.lit("-")))
+    ends = (touched.where(F.col("lo").isNotNull()).select("feed", "lo", F.col("lo").alias("t"))
+            .unionByName(touched.where(F.col("hi").isNotNull()).select("feed", "lo", F.col("hi").alias("t"))))
+    seq_rows = (inside.select("feed", "lo", "t").unionByName(ends)
+                .select("feed", F.col("t").alias("capture_timestamp"), interval_key.alias("_k")))
+    seq = sequence_positions(seq_rows, "_k", "capture_timestamp")
+    span = F.unix_micros("capture_timestamp") - F.unix_micros("prev_ts")
+    added = (seq.where(F.col("prev_ts").isNotNull() & (span > thr))
+             .select("feed", F.col("prev_ts").alias("gap_start"), F.col("capture_timestamp").alias("gap_end"),
+                     whole_seconds_between("prev_ts", "capture_timestamp").alias("gap_seconds")))
+    removed = touched.where("real").select("feed", F.col("lo").alias("gap_start"), F.col("hi").alias("gap_end"))
     return added, removed
 
 
+CURRENT_GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds bigint"
+
+
 def start_feed_gaps(snapshots: DataFrame, root: str, checkpoint: str, threshold_seconds: int = 300,
                     available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Outage alerts on the snapshot stream.
 
-    For the feeds an epoch gave new captures, one ordered pass over their
-    stored captures (the epoch's own flagged new) yields the gaps the epoch
-    adds (the alerts, each raised once) and the gaps it removes (an
-    out-of-order capture split or closed them). Only those changes are logged
-    per epoch, and both are derived from the stored captures alone, so a
-    replayed epoch logs exactly the same rows. Captures number one per feed
-    per minute at most.
+    Per epoch, the new captures are placed into the current gap set (a
+    two-slot state) with ``gap_update``; added gaps are logged as alerts
+    (each raised once), removed ones (split or closed by an out-of-order
+    capture) are logged too, and the new gap set becomes the state. Nothing
+    reads the stored capture history, and a replayed epoch computes the same
+    changes from the same earlier state.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fresh, _positions, _days = register_captures(batch, root, epoch_id)
-        touched = fresh.select("feed").distinct()
-        caps = (stored_captures(spark, root).where(F.col("epoch") <= epoch_id)
-                .join(touched, "feed", "left_semi")
-                .withColumn("is_new", F.col("epoch") == epoch_id))
-        added, removed = gap_changes(caps, threshold_seconds)
+        fresh, before, _after, _days = register_captures(batch, root, epoch_id)
+        gaps, slot = previous_state(spark, f"{root}/gaps", epoch_id)
+        if gaps is None:
+            gaps = spark.createDataFrame([], CURRENT_GAPS_DDL)
+        added, removed = gap_update(fresh.select("feed", "capture_timestamp"), before, gaps, threshold_seconds)
         write_epoch(added, f"{root}/gaps_added", epoch_id)
         write_epoch(removed, f"{root}/gaps_removed", epoch_id)
+        current = gaps.join(removed, GAP_KEY, "left_anti").unionByName(added)
+        write_state(current, f"{root}/gaps", epoch_id, slot)
 
     w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
@@ -218,8 +239,6 @@ def gap_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Gaps added and not removed since. A removed gap never comes back:
-    captures are only ever added, so its ends are no longer consecutive."""
-    removed = _read(spark, f"{root}/gaps_removed", GAPS_DDL).select(*GAP_KEY)
-    return (gap_alerts(spark, root).join(removed, GAP_KEY, "left_anti")
-            .select("feed", "gap_start", "gap_end", "gap_seconds"))
+    """The current gap set: the newest gap state."""
+    gaps, _slot = previous_state(spark, f"{root}/gaps", 2 ** 62)
+    return gaps if gaps is not None else spark.createDataFrame([], CURRENT_GAPS_DDL)

@@ -72,10 +72,13 @@ def test_batches_and_gaps_streams(spark, sf_small, root):
     _land(spark, sf_small, "feed_snapshots", ["received_at", "snapshot_id"], 6, landing, [3, 4, 5])
     # Replaying the last committed epoch must not double anything.
     _drop_last_commit(f"{root}/batches/checkpoint")
+    _drop_last_commit(f"{root}/gaps/checkpoint")
     batches = jobs.stream_batch_captures(spark, landing, f"{root}/batches")
     gaps = jobs.stream_feed_gaps(spark, landing, f"{root}/gaps")
     assert _same(batches, ingest.capture_batches(spark, sf_small))
     assert _same(gaps, ingest.feed_gaps(spark, sf_small))
+    alerts = spark.read.parquet(f"{root}/gaps/state/gaps_added")
+    assert alerts.count() == alerts.select("feed", "gap_start", "gap_end").distinct().count()
     complete = batches.where("is_complete").select("feed", "batch_index").distinct().count()
     files = [f for d, _, fs in os.walk(f"{root}/batches/landing") for f in fs if f.endswith(".csv")]
     assert len(files) == complete
@@ -187,26 +190,30 @@ def _gaps(ts, thr=300):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_gap_changes_match_brute_force(spark, seed):
+def test_gap_update_matches_brute_force(spark, seed):
     import random
     from datetime import timedelta
-    from fleetlake.streaming.captures import gap_changes
+    from fleetlake.streaming.captures import CURRENT_GAPS_DDL, POSITIONS_DDL, gap_update
     rnd = random.Random(seed)
     t0 = datetime(2025, 10, 27, 22, 0)
-    # Made-up capture minutes over two days, with outages, in two feeds.
-    rows, want_added, want_removed = [], set(), set()
-    for feed in ("f1", "f2"):
+    # Made-up capture minutes over two days, with outages, in three feeds; the
+    # third feed has no history yet.
+    points, positions, gaps, want_added, want_removed = [], [], [], set(), set()
+    for feed in ("f1", "f2", "f3"):
         minutes = sorted(rnd.sample(range(0, 3000), 120))
-        fresh = set(rnd.sample(minutes, 15))
+        fresh = set(minutes) if feed == "f3" else set(rnd.sample(minutes, 15))
         ts = {m: t0 + timedelta(minutes=m, seconds=rnd.randint(0, 59)) for m in minutes}
-        old = [ts[m] for m in minutes if m not in fresh]
-        now = list(ts.values())
-        rows += [(feed, ts[m], m in fresh) for m in minutes]
-        before_g, now_g = _gaps(old), _gaps(now)
+        old = sorted(ts[m] for m in minutes if m not in fresh)
+        points += [(feed, ts[m]) for m in fresh]
+        if old:
+            positions.append((feed, 0, old[0], old[-1]))
+            gaps += [(feed, a, b, int((b - a).total_seconds())) for a, b in _gaps(old)]
+        before_g, now_g = _gaps(old), _gaps(list(ts.values()))
         want_added |= {(feed, a, b) for a, b in now_g - before_g}
         want_removed |= {(feed, a, b) for a, b in before_g - now_g}
-    caps = spark.createDataFrame(rows, "feed string, capture_timestamp timestamp, is_new boolean")
-    added, removed = gap_changes(caps)
+    added, removed = gap_update(
+        spark.createDataFrame(points, "feed string, capture_timestamp timestamp"),
+        spark.createDataFrame(positions, POSITIONS_DDL), spark.createDataFrame(gaps, CURRENT_GAPS_DDL))
     assert {(r.feed, r.gap_start, r.gap_end) for r in added.collect()} == want_added
     assert {(r.feed, r.gap_start, r.gap_end) for r in removed.collect()} == want_removed
 
