@@ -56,14 +56,6 @@ def committed_epochs(spark: SparkSession, path: str) -> int | None:
 SLOTS = (0, 1)
 
 
-def _read_slot(spark: SparkSession, path: str, slot: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(f"{path}/slot={slot}")
-    except Exception:  # slot not written yet
-        return None
-    return df if "_epoch" in df.columns else None
-
-
 def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataFrame | None, int]:
     """The newest state written before ``epoch_id`` and the slot to write next.
 
@@ -71,19 +63,21 @@ def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataF
     earlier state and overwrites the other one, so a failed or replayed epoch
     always finds its input intact, and the stored state never grows with the
     number of epochs. An empty state is still a state: every write carries a
-    marker row with its epoch.
+    marker row with its epoch. Both slots are read in one scan.
     """
-    best, best_epoch, best_slot = None, -1, None
-    for slot in SLOTS:
-        df = _read_slot(spark, path, slot)
-        if df is None:
-            continue
-        e = df.where(F.col("_epoch") < epoch_id).agg(F.max("_epoch")).collect()[0][0]
-        if e is not None and e > best_epoch:
-            best_epoch, best_slot = e, slot
-            best = df.where((F.col("_epoch") == e) & ~F.col("_marker")).drop("_epoch", "_marker")
-    target = 0 if best_slot is None else 1 - best_slot
-    return best, target
+    try:
+        df = spark.read.option("basePath", path).parquet(f"{path}/slot={{{','.join(map(str, SLOTS))}}}")
+    except Exception:  # no state written yet
+        return None, SLOTS[0]
+    if "_epoch" not in df.columns:
+        return None, SLOTS[0]
+    latest = (df.where(F.col("_epoch") < epoch_id).groupBy("slot").agg(F.max("_epoch").alias("e"))
+              .orderBy(F.col("e").desc()).limit(1).collect())
+    if not latest:
+        return None, SLOTS[0]
+    slot, e = latest[0]["slot"], latest[0]["e"]
+    best = df.where((F.col("slot") == slot) & (F.col("_epoch") == e) & ~F.col("_marker"))
+    return best.drop("_epoch", "_marker", "slot"), 1 - slot
 
 
 def write_state(df: DataFrame, path: str, epoch_id: int, slot: int) -> DataFrame:
