@@ -134,3 +134,52 @@ def read_landed_responses(spark, path: str, time_pattern: str = r"(\d{8}_\d{6})"
     feed = F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1)
     return raw.select(feed.alias("feed"), F.coalesce(named, F.col("received_at")).alias("capture_timestamp"),
                       "received_at", "body", "file_path")
+
+
+# Response shapes in DuckDB SQL over a ``feed_snapshots`` view, to test the
+# VARIANT-based version against: one row per response with its shape, its
+# elements as a JSON list, and the pings it yields.
+SHAPED_SNAPSHOTS_SQL = r"""
+WITH p AS (
+  SELECT snapshot_id, feed, capture_timestamp, body, coalesce(json_valid(body), false) AS ok FROM feed_snapshots
+), s AS (
+  SELECT *, CASE WHEN NOT ok THEN 'invalid'
+                 WHEN json_type(body) = 'ARRAY' THEN 'list'
+                 WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.veiculos') THEN 'wrapped'
+                 WHEN json_type(body) = 'OBJECT' THEN 'single'
+                 ELSE 'invalid' END AS shape
+  FROM p
+), r AS (
+  SELECT *, CASE shape WHEN 'list' THEN json_extract(body, '$[*]')
+                       WHEN 'wrapped' THEN CASE WHEN json_type(body, '$.veiculos') = 'ARRAY'
+                                                THEN json_extract(body, '$.veiculos[*]') END
+                       WHEN 'single' THEN [CAST(body AS JSON)] END AS elems,
+            CASE WHEN shape = 'wrapped' THEN json_type(body, '$.veiculos') END AS wrapped_type
+  FROM s
+), v AS (
+  SELECT *, CAST(coalesce(len(elems), 0) AS BIGINT) AS records,
+         coalesce(NOT list_bool_and(list_transform(elems, lambda x: json_type(x) = 'OBJECT')), false) AS voided
+  FROM r
+)
+SELECT *, CAST(CASE WHEN shape = 'invalid' OR voided THEN 0 ELSE records END AS BIGINT) AS pings FROM v
+"""
+
+SNAPSHOT_SHAPE_REPORT_SQL = ("WITH shaped AS (" + SHAPED_SNAPSHOTS_SQL + ")\n"
+                             "SELECT snapshot_id, shape, records, voided, pings FROM shaped")
+
+CAPTURE_SUCCESS_RATE_SQL = ("WITH shaped AS (" + SHAPED_SNAPSHOTS_SQL + r"""), c AS (
+  SELECT feed, CAST(capture_timestamp AS DATE) AS capture_date, pings,
+         pings > 0 AS usable,
+         pings = 0 AND ((shape = 'list' AND records = 0)
+                        OR (shape = 'wrapped' AND (wrapped_type = 'NULL'
+                                                   OR (wrapped_type = 'ARRAY' AND records = 0))))
+           AS empty
+  FROM shaped
+)
+SELECT feed, capture_date, count(*) AS responses, count(*) FILTER (WHERE usable) AS usable,
+       count(*) FILTER (WHERE empty) AS empty,
+       count(*) - count(*) FILTER (WHERE usable) - count(*) FILTER (WHERE empty) AS failed,
+       round(count(*) FILTER (WHERE usable) / count(*) * 100, 2) AS success_pct,
+       CAST(sum(pings) AS BIGINT) AS pings
+FROM c GROUP BY ALL
+""")
