@@ -41,18 +41,6 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[st
     w.parquet(f"{path}/epoch={epoch_id}")
 
 
-def committed_epochs(spark: SparkSession, path: str) -> int | None:
-    """Highest epoch written under ``path``, or None."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
-    if "epoch" not in df.columns:
-        return None
-    row = df.selectExpr("max(epoch)").collect()[0]
-    return row[0]
-
-
 SLOTS = (0, 1)
 
 

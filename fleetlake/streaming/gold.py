@@ -19,7 +19,6 @@ Late rows for old dates simply touch those dates again; nothing is dropped.
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +34,6 @@ from fleetlake.plans.sinks import write_gold_line_metrics, write_gold_line_summa
 from fleetlake.schemas import BRONZE_TABLE_DDL, GOLD_A_COLUMNS, GOLD_A_DDL, GOLD_B_COLUMNS
 from fleetlake.streaming.common import previous_state, write_state
 
-log = logging.getLogger(__name__)
-
 
 def _touched_dates(batch: DataFrame) -> list[date | None]:
     """Distinct capture dates of one epoch: a handful of values."""
