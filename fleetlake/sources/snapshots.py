@@ -124,7 +124,13 @@ def read_landed_responses(spark, path: str, time_pattern: str = r"(\d{8}_\d{6})"
     modification time, which is also ``received_at``. Bodies are read whole,
     so a response is never split across rows.
     """
-    raw = spark.read.text(path, wholetext=True).select(
+    return responses_from_text(spark.read.text(path, wholetext=True), time_pattern, time_format)
+
+
+def responses_from_text(raw: DataFrame, time_pattern: str = r"(\d{8}_\d{6})",
+                        time_format: str = "yyyyMMdd_HHmmss") -> DataFrame:
+    """Whole-text rows of landed response files (batch or stream) as responses."""
+    raw = raw.select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("_name"),

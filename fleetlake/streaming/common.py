@@ -24,6 +24,17 @@ def file_stream(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def response_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of feed responses landing as one file each under ``path``,
+    with feed, capture time and receipt time taken from each file (see
+    ``sources.snapshots.read_landed_responses``)."""
+    from fleetlake.sources.snapshots import responses_from_text
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return responses_from_text(reader.load(path))
+
+
 def run_until_idle(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to drain its input; re-raise failures."""
     query.awaitTermination()

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from fleetlake.sources.csv_files import list_landed_files
 from fleetlake.sources.snapshots import flatten_snapshots, read_landed_responses
 
@@ -29,3 +31,26 @@ def test_list_landed_files(spark, tmp_path):
     got = {os.path.basename(r.file_path): r.size_bytes for r in list_landed_files(spark, str(tmp_path / "landing")).collect()}
     # Zero-byte files are skipped by Spark's file scans.
     assert got == {"bus_consolidated_20251027_181700.csv": 4}
+
+
+def test_response_files_stream_into_bronze(spark, tmp_path):
+    # Made-up responses of one feed, landed one file per capture.
+    from fleetlake.schemas import PINGS_DDL
+    from fleetlake.streaming.common import response_file_stream, run_until_idle
+    from fleetlake.streaming.ingest import start_snapshot_ingest
+    feed = tmp_path / "landing" / "feed-y"
+    feed.mkdir(parents=True)
+    bodies = ['[{"codigo": "a"}, {"codigo": "b", "velocidade": "12.5"}]', '{"veiculos": null}',
+              '{"veiculos": [{"ordem": "c", "placa": null}]}', "truncated [{", '[{"codigo": 0, "ordem": "d"}]']
+    for i, body in enumerate(bodies):
+        (feed / f"resp_20251027_08{i:02d}00.json").write_text(body)
+    stream = response_file_stream(spark, str(tmp_path / "landing" / "*"), max_files_per_trigger=2)
+    q = start_snapshot_ingest(stream.withColumn("snapshot_id", F.lit(None).cast("bigint")),
+                              str(tmp_path / "bronze"), str(tmp_path / "ckpt"))
+    run_until_idle(q)
+    got = sorted((r.vehicle_id, r.speed, r.placa) for r in
+                 spark.read.schema(PINGS_DDL).parquet(str(tmp_path / "bronze")).collect())
+    assert got == [("a", None, ""), ("b", 12.5, ""), ("c", None, None), ("d", None, "")]
+    batch = flatten_snapshots(read_landed_responses(spark, str(tmp_path / "landing" / "*" / "*.json")),
+                              keep=["feed", "capture_timestamp"])
+    assert batch.count() == 4
