@@ -480,3 +480,17 @@ def chain_b_check_summary(silver_b: DataFrame, gold_b: DataFrame) -> DataFrame:
                          F.when(F.col("_d") != 0, 1).otherwise(0).cast("long").alias("failures"))
     out = _union_all([unpivot_counts(silver_wide, "silver"), unpivot_counts(gold_wide, "gold"), unique, totals])
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))
+
+# Checks that depend on ``{as_of}`` (a timestamp literal), in DuckDB SQL over ``silver``.
+TEMPORAL_CONSISTENCY_SQL_BODY = """
+SELECT vehicle_id, capture_timestamp, gps_timestamp FROM silver
+WHERE capture_timestamp > TIMESTAMPTZ '{as_of}' + INTERVAL 1 HOUR
+   OR capture_timestamp < TIMESTAMPTZ '{as_of}' - INTERVAL 30 DAY
+   OR abs(trunc((epoch_us(capture_timestamp) - epoch_us(gps_timestamp)) / 60000000)) > 60
+"""
+
+RECENT_DATA_SQL_BODY = """
+SELECT count(*) AS records_count FROM silver
+WHERE capture_date >= CAST(TIMESTAMPTZ '{as_of}' AS DATE) - 1
+HAVING count(*) = 0
+"""

@@ -465,3 +465,25 @@ def line_period_speed_profile(silver: DataFrame, accuracy: int = 10000) -> DataF
         F.percentile_approx(s, 0.5, accuracy).alias("p50_speed_kmh"),
         F.percentile_approx(s, 0.9, accuracy).alias("p90_speed_kmh"),
     )
+
+# Gold lag in DuckDB SQL over ``silver`` (silver A) and ``line_metrics_prior``;
+# ``{as_of}`` is a timestamp literal.
+GOLD_LAG_SQL_BODY = """
+SELECT s.capture_date AS date_partition, s.line, s.period_of_day, count(*) AS pending_rows,
+       min(s.capture_timestamp) AS oldest_pending,
+       CAST(trunc((epoch_us(TIMESTAMPTZ '{as_of}') - epoch_us(min(s.capture_timestamp))) / 1000000) AS BIGINT)
+         AS lag_seconds
+FROM silver s
+LEFT JOIN (SELECT date_partition, line, period_of_day, max(processed_at) AS stored_at
+           FROM line_metrics_prior GROUP BY ALL) g
+  ON s.capture_date IS NOT DISTINCT FROM g.date_partition AND s.line IS NOT DISTINCT FROM g.line
+ AND s.period_of_day IS NOT DISTINCT FROM g.period_of_day
+WHERE g.stored_at IS NULL AND g.period_of_day IS NULL OR s.capture_timestamp > g.stored_at
+GROUP BY ALL
+HAVING min(s.capture_timestamp) < TIMESTAMPTZ '{as_of}' - INTERVAL 2 HOUR
+"""
+
+PINGS_SINCE_SQL_BODY = """
+SELECT * EXCLUDE (row_hash) FROM silver
+WHERE capture_date >= CAST(TIMESTAMPTZ '{as_of}' AS DATE) - 1
+"""
