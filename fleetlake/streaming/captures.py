@@ -23,7 +23,7 @@ from fleetlake.operators.batching import sequence_positions
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
-from fleetlake.streaming.common import previous_state, write_epoch, write_state
+from fleetlake.streaming.common import persisted, previous_state, write_epoch, write_state
 
 CAPTURES_DDL = ("feed string, capture_timestamp timestamp, arrival timestamp, seq bigint, "
                 "capture_date date, epoch bigint")
@@ -52,7 +52,9 @@ def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFram
 
 
 def _write_days(df: DataFrame, path: str, epoch_id: int) -> None:
-    (df.withColumn("epoch", F.lit(epoch_id).cast("long"))
+    """One epoch's captures or pings, one file per day: an epoch holds a few
+    minutes of captures, so one writer per day avoids a file per task."""
+    (df.repartition("capture_date").withColumn("epoch", F.lit(epoch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("capture_date", "epoch").parquet(path))
 
@@ -137,7 +139,7 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
         write_batches_csv(stored.drop("capture_date", "epoch").join(members, ["feed", "capture_timestamp"]),
                           landing, mode="overwrite")
 
-    w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
@@ -228,7 +230,7 @@ def start_feed_gaps(snapshots: DataFrame, root: str, checkpoint: str, threshold_
         current = gaps.join(removed, GAP_KEY, "left_anti").unionByName(added)
         write_state(current, f"{root}/gaps", epoch_id, slot)
 
-    w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 

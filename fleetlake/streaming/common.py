@@ -43,6 +43,20 @@ def run_until_idle(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def persisted(process):
+    """Wrap a ``foreachBatch`` function so the micro-batch is cached while the
+    function runs (it feeds several writes) and released afterwards."""
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one epoch's rows under ``<path>/epoch=<id>``; a replayed epoch
     overwrites its own folder, so the output stays exactly-once."""
@@ -80,11 +94,13 @@ def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataF
 
 
 def write_state(df: DataFrame, path: str, epoch_id: int, slot: int) -> DataFrame:
-    """Overwrite ``slot`` with ``df`` as the state of ``epoch_id``; returns it re-read."""
+    """Overwrite ``slot`` with ``df`` as the state of ``epoch_id``; returns it
+    re-read. States are small by design (a row per feed, per open capture, per
+    outage or per line), so each is written as a single file."""
     target = f"{path}/slot={slot}"
     marker = df.sparkSession.range(1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
     rows = df.withColumn("_marker", F.lit(False)).unionByName(marker.withColumn("_marker", F.lit(True)))
-    rows.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite").parquet(target)
+    rows.withColumn("_epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(target)
     return (df.sparkSession.read.parquet(target).where(~F.col("_marker"))
             .drop("_epoch", "_marker"))

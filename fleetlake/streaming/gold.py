@@ -32,7 +32,7 @@ from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.checks import run_check_suite
 from fleetlake.plans.sinks import write_gold_line_metrics, write_gold_line_summary
 from fleetlake.schemas import BRONZE_TABLE_DDL, GOLD_A_COLUMNS, GOLD_A_DDL, GOLD_B_COLUMNS
-from fleetlake.streaming.common import previous_state, write_state
+from fleetlake.streaming.common import persisted, previous_state, write_state
 
 
 def _touched_dates(batch: DataFrame) -> list[date | None]:
@@ -155,7 +155,7 @@ def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: date
         run_check_suite(spark, silver_a, refreshed, as_of or datetime.now(timezone.utc),
                         f"{root}/check_failures/epoch={epoch_id}")
 
-    w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
@@ -212,7 +212,7 @@ def start_row_checks(pings: DataFrame, root: str, checkpoint: str, as_of: dateti
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("day_key").parquet(facts_path))
 
-    w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
     return w.start()
 
