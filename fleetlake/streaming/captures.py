@@ -129,6 +129,12 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
         write_state(pool.where(~F.col("_closed")).select("feed", "capture_timestamp", "seq", "capture_date"),
                     f"{root}/open_batch", epoch_id, slot)
         members = pool.where("_closed").select("feed", "capture_timestamp", "batch_index", "capture_date")
+        closed, closed_slot = previous_state(spark, f"{root}/last_closed", epoch_id)
+        newest = (members.groupBy("feed", "batch_index").agg(F.min("capture_timestamp").alias("first_capture"))
+                  .groupBy("feed").agg(F.max_by("first_capture", "batch_index").alias("first_capture")))
+        if closed is not None:
+            newest = closed.join(newest.select("feed"), "feed", "left_anti").unionByName(newest)
+        write_state(newest, f"{root}/last_closed", epoch_id, closed_slot)
         member_days = [r[0] for r in members.select("capture_date").distinct().collect()]  # N per batch
         if not member_days:
             return
@@ -148,6 +154,26 @@ def stream_batches_result(spark: SparkSession, root: str, n: int = 10) -> DataFr
     return batches_of(stored_captures(spark, root), n)
 
 
+def stream_buffer_status(spark: SparkSession, root: str, as_of, n: int = 10) -> DataFrame:
+    """Per feed, its last batch as the stream holds it: the open batch when it
+    has captures, else the last closed batch (N captures, complete). Read from
+    the stream's small states only, never from the stored captures."""
+    from fleetlake.functions.telemetry import whole_seconds_between
+    opened, _ = previous_state(spark, f"{root}/open_batch", 2 ** 62)
+    closed, _ = previous_state(spark, f"{root}/last_closed", 2 ** 62)
+    empty_open = spark.createDataFrame([], "feed string, capture_timestamp timestamp, seq bigint, capture_date date")
+    opened = opened if opened is not None else empty_open
+    closed = closed if closed is not None else spark.createDataFrame([], "feed string, first_capture timestamp")
+    open_rows = opened.groupBy("feed").agg(F.count(F.lit(1)).alias("captures_count"),
+                                          F.min("capture_timestamp").alias("first_capture"))
+    closed_rows = (closed.join(open_rows.select("feed"), "feed", "left_anti")
+                   .select("feed", F.lit(n).cast("long").alias("captures_count"), "first_capture"))
+    rows = open_rows.unionByName(closed_rows)
+    return rows.select("feed", "captures_count", F.lit(n).cast("long").alias("target_captures"),
+                       whole_seconds_between("first_capture", as_of).alias("elapsed_seconds"),
+                       (F.col("captures_count") == n).alias("is_complete"))
+
+
 GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds bigint, epoch bigint"
 GAP_KEY = ["feed", "gap_start", "gap_end"]
 

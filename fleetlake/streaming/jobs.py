@@ -56,6 +56,17 @@ def stream_batch_captures(spark: SparkSession, landing: str, root: str, n: int =
     return captures.stream_batches_result(spark, f"{root}/state", n)
 
 
+def stream_capture_buffer_status(spark: SparkSession, landing: str, root: str, n: int = 10,
+                                 as_of: datetime | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Run (or resume) the batching stream, then report each feed's last batch
+    from the stream's state."""
+    run_until_idle(captures.start_batch_captures(_snapshots(spark, landing, files_per_trigger), f"{root}/state",
+                                                 f"{root}/checkpoint", f"{root}/landing", n))
+    from pyspark.sql import functions as F
+    when = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    return captures.stream_buffer_status(spark, f"{root}/state", when, n)
+
+
 def stream_feed_gaps(spark: SparkSession, landing: str, root: str, threshold_seconds: int = 300,
                      files_per_trigger: int = 1) -> DataFrame:
     run_until_idle(captures.start_feed_gaps(_snapshots(spark, landing, files_per_trigger), f"{root}/state",

@@ -247,3 +247,14 @@ def test_batches_close_exactly_at_epoch_ends(spark, tmp_path):
         for f in fs:
             if f.endswith(".csv"):
                 assert len(open(os.path.join(d, f)).read().strip().split("\n")) == 11
+    from fleetlake.streaming.captures import stream_buffer_status
+    status = stream_buffer_status(spark, str(tmp_path / "job" / "state"),
+                                  F.lit(t0 + timedelta(minutes=30)).cast("timestamp")).collect()
+    assert [(r.feed, r.captures_count, r.is_complete, r.elapsed_seconds) for r in status] == [("f", 10, True, 1200)]
+
+
+def test_stream_buffer_status_matches_batch(spark, sf_small, root):
+    landing = f"{root}/landing"
+    _land(spark, sf_small, "feed_snapshots", ["received_at", "snapshot_id"], 4, landing, [0, 1, 2, 3])
+    got = jobs.stream_capture_buffer_status(spark, landing, f"{root}/job", as_of=AS_OF)
+    assert _same(got, ingest.capture_buffer_status(spark, sf_small, as_of=AS_OF))
