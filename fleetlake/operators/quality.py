@@ -494,3 +494,27 @@ SELECT count(*) AS records_count FROM silver
 WHERE capture_date >= CAST(TIMESTAMPTZ '{as_of}' AS DATE) - 1
 HAVING count(*) = 0
 """
+
+# One day's reconciliation in DuckDB SQL over ``silver`` and
+# ``line_metrics_prior``; ``{test_date}`` is a date expression.
+GOLD_RECONCILIATION_SQL_BODY = """
+WITH s AS (
+  SELECT line, period_of_day, count(DISTINCT vehicle_id) AS sv, count(*) AS so, avg(speed_kmh) AS sa
+  FROM silver WHERE capture_date = {test_date} GROUP BY ALL
+), g AS (
+  SELECT line, period_of_day, total_vehicles AS gv, total_observations AS go, avg_speed_kmh AS ga
+  FROM line_metrics_prior WHERE date_partition = {test_date}
+), j AS (
+  SELECT s.line, s.period_of_day, sv, gv, so, go, sa, ga FROM s JOIN g
+    ON s.line = g.line AND s.period_of_day = g.period_of_day
+)
+SELECT {test_date} AS test_date, line, period_of_day, 'Vehicle count mismatch' AS error_type FROM j WHERE sv <> gv
+UNION ALL SELECT {test_date}, line, period_of_day, 'Observation count mismatch' FROM j WHERE so <> go
+UNION ALL SELECT {test_date}, line, period_of_day, 'Average speed mismatch' FROM j WHERE abs(sa - ga) > 0.1
+"""
+
+
+def at_run_time(body: str) -> str:
+    """A check's SQL with its time parameters set to the run's time."""
+    return (body.replace("TIMESTAMPTZ '{as_of}'", "current_timestamp")
+                .replace("{test_date}", "current_date"))

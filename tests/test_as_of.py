@@ -36,3 +36,9 @@ def test_vehicle_id_type_reports_a_non_string_column(spark):
     numeric = silver.withColumn("vehicle_id", F.length("vehicle_id").cast("bigint"))
     rows = q.vehicle_id_type(numeric, spark).collect()
     assert [(x.column_name, x.expected_type, x.actual_type) for x in rows] == [("vehicle_id", "string", "bigint")]
+
+
+@pytest.mark.parametrize("day", ["2025-10-06", "2025-10-08", "2025-10-12", "2025-11-01"])
+def test_one_day_reconciliation(spark, sf_small, con, day):
+    sql = r.over_silver(SILVER_A_SQL, q.GOLD_RECONCILIATION_SQL_BODY.format(test_date=f"DATE '{day}'"))
+    assert_same_rows(checks.gold_reconciliation(spark, sf_small, day), con, sql)
