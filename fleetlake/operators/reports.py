@@ -17,6 +17,7 @@ from fleetlake.functions.telemetry import (
 )
 from fleetlake.operators.clean import chain_a_valid, chain_b_valid
 from fleetlake.schemas import GOLD_A_KEY
+from fleetlake.session import materialize
 
 STOPPED = BANDS_A[0]
 
@@ -118,16 +119,17 @@ def repeated_fix_report(silver: DataFrame) -> DataFrame:
     the ordered windows run per (vehicle, day); the link across midnight comes
     from a window over one summary row per (vehicle, day), which stays small.
     Runs get the capture time of their first row as id and are counted with a
-    plain aggregate. The ordered projection is checkpointed (eagerly) so the
-    two branches share one deduplication.
+    plain aggregate. The ordered projection is written once (eagerly) as a
+    Parquet table in the checkpoint folder, so the two branches share one
+    deduplication.
     """
     s = (silver.where(F.col("capture_timestamp").isNotNull() & F.col("gps_timestamp").isNotNull())
                .select("vehicle_id", "capture_timestamp", "gps_timestamp",
                        F.to_date("capture_timestamp").alias("_day")))
     wd = Window.partitionBy("vehicle_id", "_day").orderBy("capture_timestamp")
     # Both the rows and the per-day summary below read this narrow projection;
-    # checkpointing it runs silver A's deduplication once, not once per branch.
-    s = s.withColumn("_prev", F.lag("gps_timestamp").over(wd)).checkpoint()
+    # materializing it runs silver A's deduplication once, not once per branch.
+    s = materialize(s.withColumn("_prev", F.lag("gps_timestamp").over(wd)), "repeated_fixes")
     inner_start = F.col("_prev").isNotNull() & (F.col("gps_timestamp") != F.col("_prev"))
     days = s.groupBy("vehicle_id", "_day").agg(
         F.min("capture_timestamp").alias("_first_ts"),

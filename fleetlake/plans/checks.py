@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import quality as q
 from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.layers import as_timestamp, gold_a, silver_a
-from fleetlake.session import work_dir
+from fleetlake.session import materialize, work_dir
 from fleetlake.sources.tables import bronze, stored_gold
 
 log = logging.getLogger(__name__)
@@ -96,17 +96,17 @@ def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
                     as_of: datetime | None = None, failures_dir: str | None = None) -> DataFrame:
     """Run all 29 checks on ``silver`` and ``gold``; store failing rows.
 
-    Silver is checkpointed to the shared checkpoint folder first, so the
-    checks and the stored failure tables read it without recomputing the
-    deduplication, and a lost executor re-reads it instead of re-running the
-    window. Gold is a small aggregate of it and is only persisted. Each
+    Silver is written once as a Parquet table in the shared checkpoint
+    folder, so the checks and the stored failure tables read it without
+    recomputing the deduplication, and a lost executor re-reads files instead
+    of re-running the window. Gold is a small aggregate of it and is only persisted. Each
     failing check's rows go to ``<failures_dir>/<table>_<check>`` (replaced on
     every run), written by concurrent jobs; a failure is logged as a warning
     and never raises.
     """
     as_of = as_of or datetime.now(timezone.utc)
     when = F.lit(as_of).cast("timestamp")
-    silver = silver.checkpoint()
+    silver = materialize(silver, "checked_silver")
     gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = q.check_summary(silver, gold, when, spark).select("check_name", "table_name", "failures",
@@ -142,7 +142,7 @@ def check_suite_chain_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality checks on silver B and gold B built from bronze; warn only."""
     from fleetlake.operators.clean import enrich_chain_b
     from fleetlake.operators.metrics import line_summary
-    silver = enrich_chain_b(bronze(spark, tables_dir)).checkpoint()
+    silver = materialize(enrich_chain_b(bronze(spark, tables_dir)), "checked_silver_b")
     summary = q.chain_b_check_summary(silver, line_summary(silver))
     rows = summary.collect()  # one row per check
     for r in rows:
