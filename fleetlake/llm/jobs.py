@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import byte_bpe, decontamination, host_reputation, near_duplicates, nearest_vectors, pseudonyms
-from fleetlake.llm import quality, repeated_passages, token_counts
+from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, near_duplicates, nearest_vectors
+from fleetlake.llm import pseudonyms, quality, repeated_passages, token_counts
 from fleetlake.llm.host_reputation import Rule
 from fleetlake.llm.vocabulary import rank_file
 
@@ -56,6 +56,14 @@ def count_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.section_token_counts(lines, rank_file())
 
 
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from
+    all but a held-out seventh of them."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    return katz.score_texts(docs).withColumn("held_out", held_out)
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return near_duplicates.near_duplicate_classes(table(spark, tables_dir, "documents"))
