@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.near_duplicates import groups
@@ -31,6 +31,7 @@ from fleetlake.session import materialize
 DEPTH = 200
 GRAM = 32
 BUCKET_RUNS = 4096
+SAMPLED = 0.01
 
 
 def over_neighbours(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -84,6 +85,31 @@ def _runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, start long, windows int, gram long, cover long, loops boolean")
 
 
+def _compared(docs: DataFrame) -> DataFrame:
+    """The runs that share their bucket or meet themselves, with ``copies``, how
+    often their whole cover occurs, ``first``, true for one of these copies, and
+    ``mixed``, whether single windows may repeat beyond that.
+
+    A gram that heads over one run in ten thousand, by a sample, has its bucket
+    dealt out by cover; there every run counts as mixed.
+    """
+    sample = _runs(docs.sample(SAMPLED, seed=1)).groupBy("gram").count()
+    seen = sample.agg(F.sum("count")).first()[0] or 0
+    frequent = {r["gram"]: r["count"] for r in sample.where(F.col("count") > max(20, seen // 10_000)).collect()}
+    gram, cover = F.col("gram"), F.col("cover")
+    parts = F.lit(1)
+    if frequent:
+        known = F.create_map(*(F.lit(x) for g, n in frequent.items() for x in (g, 1 + int(n / SAMPLED) // BUCKET_RUNS)))
+        parts = F.coalesce(known[gram], F.lit(0))
+    hot = parts > 0 if frequent else F.lit(False)
+    runs = _runs(docs).withColumn("parts", parts).withColumn("bucket", F.when(hot, F.xxhash64(gram, cover)).otherwise(gram)).repartition("bucket")
+    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "cover")
+    return runs.select(
+        "*", F.count("*").over(same).alias("copies"), (F.row_number().over(same.orderBy("doc_id", "start")) == 1).alias("first"),
+        (hot | (F.min("cover").over(bucket) != F.max("cover").over(bucket)) | F.bool_or("loops").over(bucket)).alias("mixed")) \
+        .where("copies > 1 OR mixed").select("doc_id", "start", "windows", "gram", "copies", "first", "mixed", F.greatest("parts", F.lit(1)).alias("parts"))
+
+
 def _single_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Repeated windows (doc_id, start, stop) in buckets that hold different runs.
 
@@ -92,7 +118,7 @@ def _single_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     many runs is dealt to ``parts`` groups by its windows' identifiers.
     """
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "asks", "parts")).alias("places"))
-    schema = "gram long, part int, doc_id long, asks boolean, starts binary, windows binary"
+    schema = "gram long, part int, doc_id long, asks boolean, start long, starts binary, windows binary"
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
@@ -104,14 +130,16 @@ def _single_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     found = hashes.of(base + at, base + at + DEPTH)
                     part = (found >> np.uint64(40)) % np.uint64(p["parts"])
                     for k in np.unique(part) if p["parts"] > 1 else (0,):
-                        mine = part == k
-                        # Where a run asks nothing, its windows are only there to be met.
-                        out.append((p["gram"], int(k), doc_id, p["asks"], at[mine].astype(np.int32).tobytes() if p["asks"] else b"",
+                        mine = part == k if p["parts"] > 1 else slice(None)
+                        # An undivided run's windows follow each other; where a run
+                        # asks nothing, they are only there to be met.
+                        apart = p["asks"] and p["parts"] > 1
+                        out.append((p["gram"], int(k), doc_id, p["asks"], p["start"], at[mine].astype(np.int32).tobytes() if apart else b"",
                                     found[mine].tobytes()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
-                    ["gram", "part", "doc_id", "asks", "starts", "windows"])
+                    pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()))],
+                    ["gram", "part", "doc_id", "asks", "start", "starts", "windows"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["gram", "part"]):
@@ -119,9 +147,10 @@ def _single_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             _, home, count = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
             repeated, ids, starts, stops = count[home] > 1, [], [], []
             end = np.cumsum([len(w) for w in windows])
-            for i, (doc_id, asks, at) in enumerate(zip(*(group[c].to_pylist() for c in ("doc_id", "asks", "starts")))):
+            for i, (doc_id, asks, start, at) in enumerate(zip(*(group[c].to_pylist() for c in ("doc_id", "asks", "start", "starts")))):
                 if asks:
-                    hit = np.frombuffer(at, np.int32)[repeated[end[i] - len(windows[i]):end[i]]]
+                    spots = np.frombuffer(at, np.int32) if at else start + np.arange(len(windows[i]))
+                    hit = spots[repeated[end[i] - len(windows[i]):end[i]]]
                     if len(hit):
                         cut = np.flatnonzero(np.diff(hit) > DEPTH)
                         starts += [hit[0], *hit[cut + 1]]
@@ -147,17 +176,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
-    runs = materialize(_runs(known), "runs")
-    covers = materialize(runs.groupBy("cover", "gram").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min_by(F.struct("start", "windows"), "doc_id").alias("run"),
-        F.bool_or("loops").alias("loops")), "covers")
-    mixed_buckets = covers.groupBy("gram").agg(F.count("*").alias("distinct_runs"), F.bool_or("loops").alias("loops")) \
-        .where("distinct_runs > 1 OR loops").drop("loops")
-    wanted = covers.join(mixed_buckets, "gram").select(
-        "doc_id", "run.start", "run.windows", "gram", (F.col("copies") == 1).alias("asks"),
-        F.ceil(F.col("distinct_runs") / BUCKET_RUNS).cast("int").alias("parts"))
-    whole = runs.join(covers.where("copies > 1").select("cover", "gram"), ["cover", "gram"]).select(
-        "doc_id", "start", (F.col("start") + F.col("windows") + DEPTH - 1).alias("stop"))
+    met = materialize(_compared(known), "runs")
+    wanted = met.where("first AND mixed").select("doc_id", "start", "windows", "gram", (F.col("copies") == 1).alias("asks"), "parts")
+    whole = met.where("copies > 1").select("doc_id", "start", (F.col("start") + F.col("windows") + DEPTH - 1).alias("stop"))
     spans = whole.unionByName(_single_windows(known, wanted)).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
 
