@@ -29,9 +29,10 @@ from fleetlake.llm.near_duplicates import groups
 from fleetlake.llm.text import SubstringHashes, mixed, slices, utf8_bytes
 from fleetlake.session import materialize
 
-COMMON_WORDS = 2_000_000
-PART_TOKENS = 4_000_000
+COMMON_WORDS = 1_000_000
+PART_TOKENS = 1_500_000
 PART_BYTES = 6 * PART_TOKENS
+HELD_WORDS = 1_000_000
 MOST_DISCOUNTED = 5
 END = np.uint64(1)
 
@@ -101,14 +102,33 @@ class WordTable:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) of the texts marked ``learn``, by the words' hashes."""
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words, home = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
+        n = np.bincount(home, np.concatenate([n for _, n in held])).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for part in slices(batches, "text"):
-            words, n = np.unique(tokens(part["text"])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+            held.append(np.unique(tokens(part["text"])[0], return_counts=True))
+            if sum(len(w) for w, _ in held) > HELD_WORDS:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
 
     return docs.where("learn").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers by significance of their bytes, which compresses well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataFrame:
     """Each slice of text's distinct pairs, packed and brought together by part:
     context, follower and how often texts to learn from have them. If
@@ -138,17 +158,16 @@ def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataF
             if scored:
                 uses, times = np.unique(home * rows.num_rows + row, return_counts=True)
                 first = np.searchsorted(uses, np.arange(len(keys) + 1) * rows.num_rows)
-                users, narrow = uses % rows.num_rows, np.uint16 if rows.num_rows <= 1 << 16 else np.uint32
+                users = uses % rows.num_rows
                 ids = rows["doc_id"].to_numpy(zero_copy_only=False).tobytes()
             out = []
             for p in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[p]:cuts[p + 1]]
-                made = [int(p), contexts[mine].tobytes(), followers[mine].tobytes(), learned[mine].tobytes()]
+                made = [int(p), *(_packed(x[mine]) for x in (contexts, followers, learned))]
                 if scored:
                     size = first[mine + 1] - first[mine]
                     at = np.arange(size.sum()) + np.repeat(first[mine] - np.cumsum(size) + size, size)
-                    made += [number, rows.num_rows, b"" if out else ids, size.astype(np.uint32).tobytes(),
-                             users[at].astype(narrow).tobytes(), times[at].astype(np.uint32).tobytes()]
+                    made += [number, rows.num_rows, b"" if out else ids, *map(_packed, (size, users[at], times[at]))]
                 out.append(made)
             number += 1
             if out:
@@ -161,7 +180,7 @@ def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataF
 def _merged(part: pa.Table) -> tuple[np.ndarray, ...]:
     """(contexts, followers, counts, home) of a part's distinct pairs; ``home``
     leads to them from the pairs as packed."""
-    context, follower, learned = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint32) for c in ("contexts", "followers", "learned"))
+    context, follower, learned = (np.concatenate([*map(_unpacked, part[c].to_pylist())]) for c in ("contexts", "followers", "learned"))
     keys, home = np.unique(context.astype(np.uint64) << np.uint64(32) | follower, return_inverse=True)
     counts = np.bincount(home, learned, minlength=len(keys)).astype(np.int64)
     return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), counts, home
@@ -220,9 +239,8 @@ def _pair_scores(docs: DataFrame, words: WordTable) -> DataFrame:
             logs = np.log10(np.maximum(chance, 1e-300))[home]
             end, out = 0, []
             for r in part.select(["slice", "rows", "doc_ids", "sizes", "users", "times"]).to_pylist():
-                size = np.frombuffer(r["sizes"], np.uint32)
-                users = np.frombuffer(r["users"], np.uint16 if r["rows"] <= 1 << 16 else np.uint32)
-                value = np.repeat(logs[end:end + len(size)], size) * np.frombuffer(r["times"], np.uint32)
+                size, users, times = (_unpacked(r[c]) for c in ("sizes", "users", "times"))
+                value = np.repeat(logs[end:end + len(size)], size) * times
                 end += len(size)
                 out.append((r["slice"], r["doc_ids"], np.bincount(users, value, minlength=r["rows"]).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["slice", "doc_ids", "sums"])
