@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import quality as q
 from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.layers import as_timestamp, gold_a, silver_a
-from fleetlake.session import materialize, work_dir
+from fleetlake.session import read_if_stored, stored_copy, work_dir
 from fleetlake.sources.tables import bronze, stored_gold
 
 log = logging.getLogger(__name__)
@@ -101,14 +101,13 @@ def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
     recomputing the deduplication, and a lost executor re-reads files instead
     of re-running the window. Gold is a small aggregate of it and is only persisted. Each
     failing check's rows go to ``<failures_dir>/<table>_<check>`` (replaced on
-    every run), written by concurrent jobs; a failure is logged as a warning
+    every run, emptied when the check passes), written by concurrent jobs; a failure is logged as a warning
     and never raises.
     """
     as_of = as_of or datetime.now(timezone.utc)
     when = F.lit(as_of).cast("timestamp")
-    silver = materialize(silver, "checked_silver")
     gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with stored_copy(silver, "checked_silver") as silver:
         summary = q.check_summary(silver, gold, when, spark).select("check_name", "table_name", "failures",
                                                                     "status")
         rows = summary.collect()  # one row per check: 29 rows
@@ -124,8 +123,11 @@ def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
         if failing:
             with ThreadPoolExecutor(max_workers=min(8, len(failing))) as pool:
                 list(pool.map(store, failing))
-    finally:
-        gold.unpersist()
+        for r in rows:
+            path = f"{failures_dir}/{r.table_name}_{r.check_name}"
+            if not r.failures and (old := read_if_stored(spark.read, path)) is not None:
+                spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(path)
+    gold.unpersist()
     return spark.createDataFrame([tuple(r) for r in rows], SUMMARY_DDL)
 
 
@@ -142,9 +144,8 @@ def check_suite_chain_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality checks on silver B and gold B built from bronze; warn only."""
     from fleetlake.operators.clean import enrich_chain_b
     from fleetlake.operators.metrics import line_summary
-    silver = materialize(enrich_chain_b(bronze(spark, tables_dir)), "checked_silver_b")
-    summary = q.chain_b_check_summary(silver, line_summary(silver))
-    rows = summary.collect()  # one row per check
+    with stored_copy(enrich_chain_b(bronze(spark, tables_dir)), "checked_silver_b") as silver:
+        rows = q.chain_b_check_summary(silver, line_summary(silver)).collect()  # one row per check
     for r in rows:
         if r.failures:
             log.warning("chain B check %s on %s: %d failures", r.check_name, r.table_name, r.failures)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Every time in the data is a true UTC instant; dates, hours and periods of
@@ -14,6 +17,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A feed record that repeats a key is still a record; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -69,3 +74,28 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def stored_copy(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for results that are stored or collected inside the
+    block: the copy is deleted at its end."""
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def read_if_stored(reader, path: str) -> DataFrame | None:
+    """``reader.parquet(path)``, or None where nothing is stored yet. Any other
+    failure is raised, so unreadable data is never taken for no data."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -22,6 +22,7 @@ from fleetlake.functions.telemetry import whole_seconds_between
 from fleetlake.operators.batching import sequence_positions
 from fleetlake.plans.ingest import first_deliveries
 from fleetlake.plans.sinks import batch_file_name, write_batches_csv
+from fleetlake.session import read_if_stored
 from fleetlake.sources.snapshots import flatten_snapshots, with_shape
 from fleetlake.streaming.common import persisted, previous_state, write_epoch, write_state
 
@@ -34,10 +35,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except Exception:  # nothing stored yet
-        return spark.createDataFrame([], ddl)
+    stored = read_if_stored(spark.read.schema(ddl), path)
+    return spark.createDataFrame([], ddl) if stored is None else stored
 
 
 def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFrame:
@@ -45,10 +44,8 @@ def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFram
     if not days:
         return spark.createDataFrame([], ddl)
     names = ",".join(NULL_PARTITION if d is None else d.isoformat() for d in days)
-    try:
-        return spark.read.schema(ddl).option("basePath", path).parquet(f"{path}/capture_date={{{names}}}")
-    except Exception:  # none of those days stored yet
-        return spark.createDataFrame([], ddl)
+    stored = read_if_stored(spark.read.schema(ddl).option("basePath", path), f"{path}/capture_date={{{names}}}")
+    return spark.createDataFrame([], ddl) if stored is None else stored
 
 
 def _write_days(df: DataFrame, path: str, epoch_id: int) -> None:

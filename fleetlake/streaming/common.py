@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlake.session import read_if_stored
+
 
 def file_stream(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,11 +80,8 @@ def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataF
     number of epochs. An empty state is still a state: every write carries a
     marker row with its epoch. Both slots are read in one scan.
     """
-    try:
-        df = spark.read.option("basePath", path).parquet(f"{path}/slot={{{','.join(map(str, SLOTS))}}}")
-    except Exception:  # no state written yet
-        return None, SLOTS[0]
-    if "_epoch" not in df.columns:
+    df = read_if_stored(spark.read.option("basePath", path), f"{path}/slot={{{','.join(map(str, SLOTS))}}}")
+    if df is None:
         return None, SLOTS[0]
     latest = (df.where(F.col("_epoch") < epoch_id).groupBy("slot").agg(F.max("_epoch").alias("e"))
               .orderBy(F.col("e").desc()).limit(1).collect())
