@@ -30,7 +30,9 @@ CAPTURES_DDL = ("feed string, capture_timestamp timestamp, arrival timestamp, se
                 "capture_date date, epoch bigint")
 PINGS_DDL = ("feed string, capture_timestamp timestamp, vehicle_id string, line string, latitude double, "
              "longitude double, speed double, timestamp_gps bigint, placa string, sentido string, "
-             "trajeto string, raw_data string, capture_date date, epoch bigint")
+             "trajeto string, raw_data string, body_digest string, capture_date date, epoch bigint")
+MEMBERS_DDL = ("feed string, capture_timestamp timestamp, batch_file string, batch_days array<date>, "
+               "capture_date date, epoch bigint")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,14 +108,17 @@ def batches_of(captures: DataFrame, n: int) -> DataFrame:
 def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landing: str, n: int = 10,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Batch captures by count as responses stream in; each batch completed by
-    an epoch is written once as a CSV file (a replay overwrites the same
-    partition)."""
+    an epoch is written as one CSV file (a replay overwrites the same
+    partition). When a capture is delivered again with other content, the new
+    pings join its batch, whose file is written anew if it was closed before."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh, _before, positions, days = register_captures(batch, root, epoch_id)
-        pings = (flatten_snapshots(first_deliveries(batch), keep=["feed", "capture_timestamp"])
-                 .join(fresh.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_semi")
+        delivery = ["feed", "capture_timestamp", "body_digest"]
+        seen = _read_days(spark, f"{root}/pings", PINGS_DDL, days).where(F.col("epoch") < epoch_id)
+        pings = (flatten_snapshots(first_deliveries(batch).withColumn("body_digest", F.sha2("body", 256)), keep=delivery)
+                 .join(seen.select(delivery).distinct(), delivery, "left_anti")
                  .withColumn("capture_date", F.to_date("capture_timestamp")))
         _write_days(pings, f"{root}/pings", epoch_id)
         opened, slot = previous_state(spark, f"{root}/open_batch", epoch_id)
@@ -132,13 +137,23 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
         if closed is not None:
             newest = closed.join(newest.select("feed"), "feed", "left_anti").unionByName(newest)
         write_state(newest, f"{root}/last_closed", epoch_id, closed_slot)
-        member_days = [r[0] for r in members.select("capture_date").distinct().collect()]  # N per batch
-        if not member_days:
-            return
         names = members.groupBy("feed", "batch_index").agg(
-            batch_file_name(F.max("capture_timestamp")).alias("batch_file"))
-        members = members.join(names, ["feed", "batch_index"]).select("feed", "capture_timestamp", "batch_file")
-        stored = _read_days(spark, f"{root}/pings", PINGS_DDL, member_days).where(F.col("epoch") <= epoch_id)
+            batch_file_name(F.max("capture_timestamp")).alias("batch_file"),
+            F.collect_set("capture_date").alias("batch_days"))
+        _write_days(members.join(names, ["feed", "batch_index"]).drop("batch_index"), f"{root}/batch_members", epoch_id)
+        # Batches to write: those closed now, and earlier ones that got more pings.
+        added = _read_days(spark, f"{root}/pings", PINGS_DDL, days).where(F.col("epoch") == epoch_id)
+        touched = (_read_days(spark, f"{root}/batch_members", MEMBERS_DDL, days).where(F.col("epoch") < epoch_id)
+                   .join(added.select("feed", "capture_timestamp").distinct(), ["feed", "capture_timestamp"], "left_semi")
+                   .select("feed", "batch_file", "batch_days")
+                   .unionByName(names.select("feed", "batch_file", "batch_days")))
+        batch_days = [r[0] for r in touched.select(F.explode("batch_days")).distinct().collect()]  # at most N per batch
+        if not batch_days:
+            return
+        members = (_read_days(spark, f"{root}/batch_members", MEMBERS_DDL, batch_days).where(F.col("epoch") <= epoch_id)
+                   .join(touched.select("feed", "batch_file").distinct(), ["feed", "batch_file"], "left_semi")
+                   .select("feed", "capture_timestamp", "batch_file"))
+        stored = _read_days(spark, f"{root}/pings", PINGS_DDL, batch_days).where(F.col("epoch") <= epoch_id)
         write_batches_csv(stored.drop("capture_date", "epoch").join(members, ["feed", "capture_timestamp"]),
                           landing, mode="overwrite")
 

@@ -5,16 +5,19 @@ import contextlib
 import io
 import math
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import checks, ingest, layers
+from fleetlake.plans.flow import complete_batch_pings
+from fleetlake.schemas import FEED_SNAPSHOTS_DDL
 from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
 from fleetlake.streaming import jobs
+from fleetlake.streaming.captures import start_batch_captures
 from fleetlake.streaming.common import previous_state, write_state
 
 AS_OF = datetime(2025, 11, 5, tzinfo=timezone.utc)
@@ -50,6 +53,17 @@ def _drop_last_commit(checkpoint):
         os.remove(crc)
 
 
+def _land_responses(spark, parts, landing):
+    """One file per part, stamped in order."""
+    seen = set()
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, FEED_SNAPSHOTS_DDL).coalesce(1).write.mode("append").parquet(landing)
+        for f in os.listdir(landing):
+            if f.startswith("part-") and f not in seen:
+                os.utime(os.path.join(landing, f), (1_700_000_000 + 60 * i,) * 2)
+                seen.add(f)
+
+
 @pytest.fixture()
 def root(tmp_path):
     return str(tmp_path)
@@ -192,7 +206,6 @@ def _gaps(ts, thr=300):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_gap_update_matches_brute_force(spark, seed):
     import random
-    from datetime import timedelta
     from fleetlake.streaming.captures import CURRENT_GAPS_DDL, POSITIONS_DDL, gap_update
     rnd = random.Random(seed)
     t0 = datetime(2025, 10, 27, 22, 0)
@@ -221,22 +234,13 @@ def test_gap_update_matches_brute_force(spark, seed):
 def test_batches_close_exactly_at_epoch_ends(spark, tmp_path):
     # Made-up responses: 20 one-minute captures of one feed, landed as two files
     # of ten; the second file also repeats a capture of the first.
-    from datetime import timedelta
     from fleetlake.operators.batching import assign_batches, usable_captures
-    from fleetlake.schemas import FEED_SNAPSHOTS_DDL
     t0 = datetime(2025, 10, 27, 23, 55)
     rows = [(i, "f", t0 + timedelta(minutes=i), t0 + timedelta(minutes=i, seconds=5),
              '[{"codigo": "v%d", "linha": "10"}]' % i) for i in range(20)]
     rows.append((99, "f", t0, t0 + timedelta(hours=1), rows[0][4]))
     landing = str(tmp_path / "landing")
-    parts = [rows[:10], rows[10:]]
-    seen = set()
-    for i, part in enumerate(parts):
-        spark.createDataFrame(part, FEED_SNAPSHOTS_DDL).coalesce(1).write.mode("append").parquet(landing)
-        for f in os.listdir(landing):
-            if f.startswith("part-") and f not in seen:
-                os.utime(os.path.join(landing, f), (1_700_000_000 + 60 * i,) * 2)
-                seen.add(f)
+    _land_responses(spark, [rows[:10], rows[10:]], landing)
     out = jobs.stream_batch_captures(spark, landing, str(tmp_path / "job"))
     whole = spark.createDataFrame(rows, FEED_SNAPSHOTS_DDL)
     assert _same(out, assign_batches(usable_captures(whole)))
@@ -253,6 +257,24 @@ def test_batches_close_exactly_at_epoch_ends(spark, tmp_path):
     assert [(r.feed, r.captures_count, r.is_complete, r.elapsed_seconds) for r in status] == [("f", 10, True, 1200)]
 
 
+def test_later_content_of_a_capture_joins_its_batch(spark, tmp_path):
+    # Made-up responses around midnight: batches of two. Capture 0 comes again with
+    # another vehicle while its batch is open, and once more after it was closed.
+    t0 = datetime(2025, 10, 27, 23, 59)
+    def response(i, minute, vehicle):
+        return (i, "f", t0 + timedelta(minutes=minute), t0 + timedelta(minutes=i, seconds=5), '[{"codigo": "%s"}]' % vehicle)
+    parts = [[response(0, 0, "a")], [response(1, 0, "b"), response(2, 0, "a")], [response(3, 1, "c")],
+             [response(4, 0, "d"), response(5, 0, "b"), response(6, 2, "e")]]
+    landing = str(tmp_path / "landing")
+    _land_responses(spark, parts, landing)
+    start = spark.readStream.schema(FEED_SNAPSHOTS_DDL).option("maxFilesPerTrigger", 1).parquet(landing)
+    start_batch_captures(start, f"{tmp_path}/state", f"{tmp_path}/checkpoint", f"{tmp_path}/csv", n=2).awaitTermination()
+    got = spark.read.option("header", True).csv(f"{tmp_path}/csv")
+    whole = complete_batch_pings(spark.createDataFrame([r for p in parts for r in p], FEED_SNAPSHOTS_DDL), 2)
+    assert sorted(r.vehicle_id for r in got.collect()) == ["a", "b", "c", "d"]
+    assert _same(got.select("batch_file", "vehicle_id"), whole.select("batch_file", "vehicle_id"))
+
+
 def test_stream_buffer_status_matches_batch(spark, sf_small, root):
     landing = f"{root}/landing"
     _land(spark, sf_small, "feed_snapshots", ["received_at", "snapshot_id"], 4, landing, [0, 1, 2, 3])
