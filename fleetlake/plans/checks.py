@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import quality as q
+from fleetlake.operators.clean import clean_chain_a
 from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.layers import as_timestamp, gold_a, silver_a
 from fleetlake.session import read_if_stored, stored_copy, work_dir
-from fleetlake.sources.tables import bronze, stored_gold
+from fleetlake.sources.tables import bronze, stored_gold, table_path
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,9 @@ def value_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_id_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.vehicle_id_type(silver_a(spark, tables_dir), spark)
+    """Silver over bronze as its files store it, not as the readers cast it."""
+    stored = spark.read.parquet(table_path(tables_dir, "gps_pings"))
+    return q.vehicle_id_type(clean_chain_a(stored), spark)
 
 
 def coordinate_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetlake.plans import catalog
 from fleetlake.plans.layers import as_timestamp, gold_a, gold_b
 from fleetlake.plans.sinks import write_gold_line_metrics
 from fleetlake.schemas import GOLD_A_COLUMNS, GOLD_A_DDL
-from fleetlake.session import work_dir
+from fleetlake.session import stored_copy, work_dir
 from fleetlake.sources.tables import bronze
 
 
@@ -68,8 +68,8 @@ def gold_for_date_range(spark: SparkSession, tables_dir: str, first_date: date |
 
     The range becomes a capture-time filter below the deduplication, so it
     reaches the Parquet scan and other days' row groups are skipped. Only the
-    range's day partitions of the store are overwritten. Defaults: the week
-    ending on the newest capture date.
+    range's day partitions of the store are overwritten; those of days without
+    valid pings become empty. Defaults: the week ending on the newest capture date.
     """
     if isinstance(first_date, str):
         first_date = date.fromisoformat(first_date)
@@ -84,10 +84,14 @@ def gold_for_date_range(spark: SparkSession, tables_dir: str, first_date: date |
         return line_metrics(clean_chain_a(bronze(spark, tables_dir).limit(0)))
     lo, hi = capture_day_bounds(first_date, last_date)
     pings = bronze(spark, tables_dir).where((F.col("capture_timestamp") >= lo) & (F.col("capture_timestamp") < hi))
-    fresh = line_metrics(clean_chain_a(pings), as_timestamp(processed_at))
-    write_gold_line_metrics(fresh, store, dynamic=True)
-    return read_stored_line_metrics(spark, store).where(
-        F.col("date_partition").between(F.lit(first_date), F.lit(last_date)))
+    in_range = F.col("date_partition").between(F.lit(first_date), F.lit(last_date))
+    with stored_copy(line_metrics(clean_chain_a(pings), as_timestamp(processed_at)), "gold_range") as fresh:
+        write_gold_line_metrics(fresh, store, dynamic=True)
+        stored_days = read_stored_line_metrics(spark, store).where(in_range).select("date_partition").distinct()
+        for day, in stored_days.join(fresh, "date_partition", "left_anti").collect():
+            fresh.select(*GOLD_A_COLUMNS).drop("date_partition").limit(0).write.mode("overwrite").parquet(
+                f"{store}/date_partition={day}")
+    return read_stored_line_metrics(spark, store).where(in_range)
 
 
 # The default backfill (the week ending on the newest capture date) in DuckDB

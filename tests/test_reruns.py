@@ -1,12 +1,17 @@
 """Second runs into the same folders, and data that can't be read."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.checks import quality_check_suite
+from fleetlake.plans.checks import vehicle_id_type
 from fleetlake.plans.flow import scheduled_fleet_refresh
+from fleetlake.plans.gold import gold_for_date_range
+from fleetlake.plans.layers import gold_a
+from fleetlake.plans.sinks import write_gold_line_metrics
 from fleetlake.session import checkpoint_root, read_if_stored
 from fleetlake.streaming.common import previous_state, write_state
 
@@ -49,3 +54,22 @@ def test_flow_on_other_tables_and_again_in_the_same_root(spark, sf_tiny, sf_smal
     assert large[0] > small[0] and large[1] > small[1]
     scheduled_fleet_refresh(spark, sf_small, root=f"{tmp_path}/b")
     assert totals() == large
+
+
+def test_backfill_empties_days_that_lost_their_pings(spark, sf_tiny, tmp_path):
+    gold, store = gold_a(spark, sf_tiny), f"{tmp_path}/gold"
+    last = gold.agg(F.max("date_partition")).first()[0]
+    gone, outside = last + timedelta(days=1), last + timedelta(days=2)
+    day = gold.where(F.col("date_partition") == last)
+    for stale in (gone, outside):
+        write_gold_line_metrics(day.withColumn("date_partition", F.lit(stale)), store, dynamic=True)
+    assert gold_for_date_range(spark, sf_tiny, last, gone, store).count() == day.count()
+    stored = spark.read.parquet(store)
+    assert {r[0] for r in stored.select("date_partition").distinct().collect()} == {last, outside}
+
+
+def test_vehicle_id_type_is_read_from_the_stored_files(spark, sf_tiny, tmp_path):
+    assert vehicle_id_type(spark, sf_tiny).count() == 0
+    pings = spark.read.parquet(f"{sf_tiny}/gps_pings.parquet").limit(5)
+    pings.withColumn("vehicle_id", F.crc32("vehicle_id")).write.parquet(f"{tmp_path}/gps_pings.parquet")
+    assert [tuple(r) for r in vehicle_id_type(spark, str(tmp_path)).collect()] == [("vehicle_id", "string", "bigint")]
