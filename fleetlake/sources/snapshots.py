@@ -20,6 +20,7 @@ ID_KEY, ID_FALLBACK_KEY = "codigo", "ordem"
 NUMERIC_FIELDS = {"latitude": "latitude", "longitude": "longitude", "speed": "velocidade"}
 TEXT_DEFAULT_FIELDS = ["placa", "sentido", "trajeto"]
 LINE_KEY, FIX_TIME_KEY = "linha", "dataHora"
+FRACTIONAL_ID = rf'"(?:{ID_KEY}|{ID_FALLBACK_KEY})"\s*:\s*-?[0-9]+[.eE]'
 
 
 def _is_object(v: Column) -> Column:
@@ -89,11 +90,23 @@ def is_empty_response(shape: Column, records: Column, v: Column) -> Column:
     return ((shape == SHAPE_LIST) & (records == 0)) | ((shape == SHAPE_WRAPPED) & wrapped_empty)
 
 
-def record_to_ping(r: Column) -> list[Column]:
-    """Bronze columns of one vehicle record (a VARIANT object)."""
-    codigo = _field(r, ID_KEY)
-    vid = F.when(_truthy(codigo), F.try_variant_get(r, f"$.{ID_KEY}", "string")) \
-        .otherwise(F.try_variant_get(r, f"$.{ID_FALLBACK_KEY}", "string"))
+def record_texts(shape: Column, body: Column) -> Column:
+    """Each record's JSON text, for bodies with ids such as 90.0, which a parsed
+    VARIANT gives as 90; null for all others."""
+    texts = (F.when(shape == SHAPE_LIST, F.from_json(body, "array<string>"))
+             .when(shape == SHAPE_WRAPPED, F.from_json(body, f"{WRAPPER_KEY} array<string>")[WRAPPER_KEY])
+             .when(shape == SHAPE_SINGLE, F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")))
+    return F.when(body.rlike(FRACTIONAL_ID), texts)
+
+
+def record_to_ping(r: Column, text: Column) -> list[Column]:
+    """Bronze columns of one vehicle record (a VARIANT object); ``text`` is the
+    record's JSON text, or null where its ids are whole numbers or strings."""
+    def id_text(key: str) -> Column:
+        written = F.from_json(text, f"{key} string")[key]
+        return F.when(written.rlike("^-?[0-9]"), written).otherwise(F.try_variant_get(r, f"$.{key}", "string"))
+
+    vid = F.when(_truthy(_field(r, ID_KEY)), id_text(ID_KEY)).otherwise(id_text(ID_FALLBACK_KEY))
     cols = [vid.alias("vehicle_id"),
             F.try_variant_get(r, f"$.{LINE_KEY}", "string").alias("line")]
     cols += [F.try_variant_get(r, f"$.{key}", "double").alias(name) for name, key in NUMERIC_FIELDS.items()]
@@ -110,8 +123,9 @@ def flatten_snapshots(snapshots: DataFrame, keep: list[str] | None = None) -> Da
     yield nothing. ``keep`` names response columns carried onto every ping."""
     keep = keep if keep is not None else ["snapshot_id", "feed", "capture_timestamp"]
     shaped = with_shape(snapshots).where(F.col("pings") > 0)
-    exploded = shaped.select(*keep, F.explode("_records").alias("_r"))
-    return exploded.select(*keep, *record_to_ping(F.col("_r")))
+    shaped = shaped.withColumn("_texts", record_texts(F.col("shape"), F.col("body")))
+    exploded = shaped.select(*keep, "_texts", F.posexplode("_records").alias("_at", "_r"))
+    return exploded.select(*keep, *record_to_ping(F.col("_r"), F.get("_texts", F.col("_at"))))
 
 
 def read_landed_responses(spark, path: str, time_pattern: str = r"(\d{8}_\d{6})",

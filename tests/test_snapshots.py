@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from fleetlake.plans import ingest
+from fleetlake.sources.snapshots import flatten_snapshots
 
 N = 10
 
@@ -200,3 +201,13 @@ def test_batch_files_written(spark, sf_small, tmp_path):
     for p in files:
         assert p.parent.name.startswith("batch_file=bus_data_")
         assert p.read_text().startswith("capture_timestamp,vehicle_id,line,")
+
+
+def test_numeric_ids_keep_their_json_text(spark):
+    # Made-up records.
+    bodies = ['[{"codigo": 90.0}, {"codigo": 7}, {"codigo": "8"}]', '{"veiculos": [{"codigo": 1.50, "x": {"y": [1]}}]}',
+              '{"codigo": 0.0, "ordem": 3e2}', '{"codigo": 1, "codigo": 2.0}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "snapshot_id int, body string")
+    got = flatten_snapshots(rows, ["snapshot_id"]).collect()
+    assert sorted((r.snapshot_id, r.vehicle_id) for r in got) == [
+        (0, "7"), (0, "8"), (0, "90.0"), (1, "1.5"), (2, "300.0"), (3, "2.0")]
