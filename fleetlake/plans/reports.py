@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import reports as r
+from fleetlake.operators import service
 from fleetlake.operators.clean import clean_chain_a
 from fleetlake.plans.layers import as_timestamp, gold_a, gold_b, silver_a, silver_b
 from fleetlake.sources.tables import bronze, stored_gold
@@ -106,3 +107,15 @@ def gold_lag(spark: SparkSession, tables_dir: str, as_of: datetime | str | None
 
 def line_period_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.line_period_speed_profile(silver_a(spark, tables_dir))
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.vehicle_trips(service.tracked_pings(bronze(spark, tables_dir)))
+
+
+def bunched_buses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.bunched_buses(service.tracked_pings(bronze(spark, tables_dir)))
+
+
+def line_service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.line_service_gaps(bronze(spark, tables_dir))
