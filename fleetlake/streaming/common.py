@@ -92,14 +92,16 @@ def previous_state(spark: SparkSession, path: str, epoch_id: int) -> tuple[DataF
     return best.drop("_epoch", "_marker", "slot"), 1 - slot
 
 
-def write_state(df: DataFrame, path: str, epoch_id: int, slot: int) -> DataFrame:
+def write_state(df: DataFrame, path: str, epoch_id: int, slot: int, one_file: bool = True) -> DataFrame:
     """Overwrite ``slot`` with ``df`` as the state of ``epoch_id``; returns it
-    re-read. States are small by design (a row per feed, per open capture, per
-    outage or per line), so each is written as a single file."""
+    re-read. Most states are small by design (a row per feed, per open capture,
+    per outage or per line) and take a single file; ``one_file=False`` is for
+    those that grow with the fleet."""
     target = f"{path}/slot={slot}"
     marker = df.sparkSession.range(1).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
     rows = df.withColumn("_marker", F.lit(False)).unionByName(marker.withColumn("_marker", F.lit(True)))
-    rows.withColumn("_epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(target)
+    rows = rows.withColumn("_epoch", F.lit(epoch_id).cast("long"))
+    (rows.repartition(1) if one_file else rows).write.mode("overwrite").parquet(target)
     return (df.sparkSession.read.parquet(target).where(~F.col("_marker"))
             .drop("_epoch", "_marker"))

@@ -120,40 +120,45 @@ def summary_from_state(partials: DataFrame, pairs: DataFrame, processed_at: Colu
 
 # ------------------------------------------------------------------ stream
 
-def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: datetime | None = None,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def refresh_gold(batch: DataFrame, epoch_id: int, root: str, as_of: datetime | None = None) -> None:
+    """Add one epoch's pings to bronze and to both gold tables, then run the
+    checks. Doing an epoch again changes nothing."""
     bronze_path, gold_a_path, gold_b_path = f"{root}/bronze", f"{root}/gold_line_metrics", f"{root}/gold_line_summary"
+    spark = batch.sparkSession
+    _store_bronze(batch, bronze_path, epoch_id)
+    days = _touched_dates(batch)
+    if not days:
+        return
+    stamp = F.current_timestamp()
+    silver_a = clean_chain_a(_bronze_on(spark, bronze_path, days))
+    gold_a = line_metrics(silver_a, stamp)
+    write_gold_line_metrics(gold_a, gold_a_path, dynamic=True)
+
+    silver_b = enrich_chain_b(batch, stamp)
+    partials = line_partials(silver_b)
+    pairs = silver_b.where(F.col("vehicle_id").isNotNull()).select(F.col("line").alias("linha"),
+                                                                   "vehicle_id").distinct()
+    prev_p, slot_p = previous_state(spark, f"{root}/state_partials", epoch_id)
+    prev_v, slot_v = previous_state(spark, f"{root}/state_pairs", epoch_id)
+    if prev_p is not None:
+        partials = merge_partials(prev_p, partials)
+    if prev_v is not None:
+        pairs = prev_v.unionByName(pairs).distinct()
+    state_p = write_state(partials, f"{root}/state_partials", epoch_id, slot_p)
+    state_v = write_state(pairs, f"{root}/state_pairs", epoch_id, slot_v, one_file=False)
+    write_gold_line_summary(summary_from_state(state_p, state_v, stamp), gold_b_path)
+
+    stored_a = spark.read.schema(GOLD_A_DDL).parquet(gold_a_path)
+    refreshed = stored_a.where(F.col("date_partition").isin([d for d in days if d is not None])
+                               | (F.col("date_partition").isNull() if None in days else F.lit(False)))
+    run_check_suite(spark, silver_a, refreshed, as_of or datetime.now(timezone.utc),
+                    f"{root}/check_failures/epoch={epoch_id}")
+
 
+def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: datetime | None = None,
+                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        _store_bronze(batch, bronze_path, epoch_id)
-        days = _touched_dates(batch)
-        if not days:
-            return
-        stamp = F.current_timestamp()
-        silver_a = clean_chain_a(_bronze_on(spark, bronze_path, days))
-        gold_a = line_metrics(silver_a, stamp)
-        write_gold_line_metrics(gold_a, gold_a_path, dynamic=True)
-
-        silver_b = enrich_chain_b(batch, stamp)
-        partials = line_partials(silver_b)
-        pairs = silver_b.where(F.col("vehicle_id").isNotNull()).select(F.col("line").alias("linha"),
-                                                                       "vehicle_id").distinct()
-        prev_p, slot_p = previous_state(spark, f"{root}/state_partials", epoch_id)
-        prev_v, slot_v = previous_state(spark, f"{root}/state_pairs", epoch_id)
-        if prev_p is not None:
-            partials = merge_partials(prev_p, partials)
-        if prev_v is not None:
-            pairs = prev_v.unionByName(pairs).distinct()
-        state_p = write_state(partials, f"{root}/state_partials", epoch_id, slot_p)
-        state_v = write_state(pairs, f"{root}/state_pairs", epoch_id, slot_v)
-        write_gold_line_summary(summary_from_state(state_p, state_v, stamp), gold_b_path)
-
-        stored_a = spark.read.schema(GOLD_A_DDL).parquet(gold_a_path)
-        refreshed = stored_a.where(F.col("date_partition").isin([d for d in days if d is not None])
-                                   | (F.col("date_partition").isNull() if None in days else F.lit(False)))
-        run_check_suite(spark, silver_a, refreshed, as_of or datetime.now(timezone.utc),
-                        f"{root}/check_failures/epoch={epoch_id}")
+        refresh_gold(batch, epoch_id, root, as_of)
 
     w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import BRONZE_TABLE_DDL, FEED_SNAPSHOTS_DDL, PINGS_DDL, SILVER_B_COLUMNS
-from fleetlake.streaming import captures, gold, ingest, windows
+from fleetlake.streaming import captures, fleet, gold, ingest, windows
 from fleetlake.streaming.common import file_stream, run_until_idle
 
 SILVER_B_DDL = (
@@ -87,3 +87,11 @@ def stream_row_checks(spark: SparkSession, landing: str, root: str, as_of: datet
     run_until_idle(gold.start_row_checks(_pings(spark, landing, files_per_trigger), root,
                                          f"{root}/checkpoint", as_of))
     return gold.row_check_counts(spark, root, as_of)
+
+
+def continuous_fleet_refresh(spark: SparkSession, landing: str, root: str, n: int = 10, as_of: datetime | None = None,
+                             files_per_trigger: int = 1) -> DataFrame:
+    """From responses to gold in one stream; returns gold B over all landed batches."""
+    run_until_idle(fleet.start_fleet_refresh(_snapshots(spark, landing, files_per_trigger), root,
+                                             f"{root}/checkpoint", n, as_of))
+    return fleet.landed_line_summary(spark, root)
