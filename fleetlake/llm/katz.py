@@ -5,9 +5,10 @@ what followed there; what the discounts leave goes to all words not seen there,
 in proportion to their own discounted frequency. The backoff weight of each
 context makes the whole sum to one exactly.
 
-The most frequent words, at most ``COMMON_WORDS`` of them whatever the corpus,
-are known to every task. All rarer words act as one word in pairs, whose
-probability is then split among them by their exact counts, looked up by a join.
+Every word counts in pairs as itself. The most frequent ones, at most
+``COMMON_WORDS`` of them, are known to every task and go by short numbers; all
+others go by their hashes, and a join brings their probabilities to the parts
+that need them. So that number bounds memory and changes no result.
 
 Pair counts are dealt to parts of bounded size by the context. A context too
 frequent for one part is dealt by the following word too, and its backoff
@@ -21,18 +22,20 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.near_duplicates import groups
-from fleetlake.llm.text import SubstringHashes, mixed, slices, utf8_bytes
+from fleetlake.llm.text import SubstringHashes, slices, utf8_bytes
 from fleetlake.session import materialize
 
 COMMON_WORDS = 1_000_000
 PART_TOKENS = 1_500_000
 PART_BYTES = 6 * PART_TOKENS
 HELD_WORDS = 1_000_000
+HASHED_BYTES = 1 << 19
 MOST_DISCOUNTED = 5
 END = np.uint64(1)
 
@@ -52,7 +55,12 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[bounds[filled + 1] - 1] = False
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
     last = np.searchsorted(starts, bounds[1:])
-    words = SubstringHashes(_LOWER[data]).of(starts, ends)
+    # A word's hash depends on its own bytes only, so short stretches do, which keeps working arrays small.
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES)))
+    words = np.empty(len(starts), np.uint64)
+    for a, b in zip(cuts, cuts[1:]):
+        begin, end = starts[a], ends[b - 1]
+        words[a:b] = SubstringHashes(_LOWER[data[begin:end]]).of(starts[a:b] - begin, ends[a:b] - begin)
     return np.insert(words, last, END), np.concatenate([[0], last + np.arange(1, len(last) + 1)])
 
 
@@ -77,8 +85,7 @@ def discounted(counts: np.ndarray, stays: np.ndarray) -> np.ndarray:
 
 @dataclass
 class WordTable:
-    """Common words in hash order, with their counts and probabilities; the
-    entry after the last stands for all others together."""
+    """Common words in hash order, with their counts and probabilities."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -88,17 +95,29 @@ class WordTable:
     spread_totals: dict[int, float] | None = None
     spread_weights: dict[int, float] | None = None
 
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
+    def numbered(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place in this table, or after its end the place in the
+        second result, the hashes of all other words."""
         distinct, home = np.unique(hashes, return_inverse=True)
         at = np.searchsorted(self.hashes, distinct)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == distinct[known]
-        return np.where(known, at, len(self.hashes)).astype(np.uint32)[home]
+        others = distinct[~known]
+        at[~known] = len(self.hashes) + np.arange(len(others))
+        return at[home], others
 
     def spread(self) -> np.ndarray:
         """Over how many parts each context is dealt."""
         return np.minimum(self.parts, 1 + self.counts // PART_TOKENS)
 
+    def part_of(self, contexts: np.ndarray, followers: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The part that each pair of ``numbered`` words is dealt to."""
+        names = np.concatenate([self.hashes, others])
+        part, wide = names[contexts], np.flatnonzero(self.spread() > 1)
+        dealt = np.flatnonzero(np.isin(contexts, wide))
+        part[dealt] += names[followers[dealt]] % self.spread()[contexts[dealt]].astype(np.uint64)
+        return (part % np.uint64(self.parts)).astype(np.int32)
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) of the texts marked ``learn``, by the words' hashes."""
@@ -129,32 +148,31 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataFrame:
+def _pairs(docs: DataFrame, rare: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataFrame:
     """Each slice of text's distinct pairs, packed and brought together by part:
     context, follower and how often texts to learn from have them. If
-    ``scored``, also which of the slice's rows have each pair how often."""
-    spec = "part int, contexts binary, followers binary, learned binary"
+    ``scored``, also which of the slice's rows have each pair how often. Rows
+    with ``words`` tell a part the probabilities of its rare followers."""
+    spec = "part int, contexts binary, followers binary, learned binary, others binary"
     spec += ", slice long, rows int, doc_ids binary, sizes binary, users binary, times binary" if scored else ""
     schema = pa.schema([(name, {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[kind])
                         for name, kind in map(str.split, spec.split(", "))])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        spread, start = words.spread(), words.ids(np.array([END]))
         number = TaskContext.get().partitionId() << 32
         for rows in slices(batches, "text"):
             hashes, bounds = tokens(rows["text"])
-            follower = words.ids(hashes)
-            context = np.concatenate([start, follower[:-1]])  # a text begins as after an end
+            follower, others = words.numbered(hashes)
+            context = np.roll(follower, 1)  # a text begins as after an end
             row = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
-            keys, home = np.unique(context.astype(np.uint64) << np.uint64(32) | follower, return_inverse=True)
-            contexts, followers = (keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32)
+            keys, home = np.unique(context << 32 | follower, return_inverse=True)
+            contexts, followers = keys >> 32, keys & 0xFFFFFFFF
             learn = rows["learn"].to_numpy(zero_copy_only=False)[row]
             learned = np.bincount(home, learn, minlength=len(keys)).astype(np.uint32)
-            part = (mixed(contexts.astype(np.uint64)) + mixed(followers.astype(np.uint64)) % spread[contexts].astype(np.uint64)) \
-                % np.uint64(words.parts)
+            part = words.part_of(contexts, followers, others)
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(words.parts + 1, dtype=np.uint64))
+            cuts = np.searchsorted(part[order], np.arange(words.parts + 1))
             if scored:
                 uses, times = np.unique(home * rows.num_rows + row, return_counts=True)
                 first = np.searchsorted(uses, np.arange(len(keys) + 1) * rows.num_rows)
@@ -163,7 +181,11 @@ def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataF
             out = []
             for p in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[p]:cuts[p + 1]]
-                made = [int(p), *(_packed(x[mine]) for x in (contexts, followers, learned))]
+                both = np.concatenate([contexts[mine], followers[mine]])
+                far = both >= len(words.hashes)
+                own, at = np.unique(both[far] - len(words.hashes), return_inverse=True)
+                both[far] = len(words.hashes) + at
+                made = [int(p), *map(_packed, (both[:len(mine)], both[len(mine):], learned[mine])), others[own].tobytes()]
                 if scored:
                     size = first[mine + 1] - first[mine]
                     at = np.arange(size.sum()) + np.repeat(first[mine] - np.cumsum(size) + size, size)
@@ -173,40 +195,73 @@ def _pairs(docs: DataFrame, shared: Broadcast[WordTable], scored: bool) -> DataF
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    texts = docs if scored else docs.where("learn")
-    return texts.mapInArrow(pair, spec).repartition(shared.value.parts, "part").sortWithinPartitions("part")
-
-
-def _merged(part: pa.Table) -> tuple[np.ndarray, ...]:
-    """(contexts, followers, counts, home) of a part's distinct pairs; ``home``
-    leads to them from the pairs as packed."""
-    context, follower, learned = (np.concatenate([*map(_unpacked, part[c].to_pylist())]) for c in ("contexts", "followers", "learned"))
-    keys, home = np.unique(context.astype(np.uint64) << np.uint64(32) | follower, return_inverse=True)
-    counts = np.bincount(home, learned, minlength=len(keys)).astype(np.int64)
-    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), counts, home
-
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            part, word, share = (rows[c].to_numpy() for c in ("part", "word", "share"))
+            order = np.argsort(part, kind="stable")
+            found, first = np.unique(part[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), *(pa.array([x.tobytes() for x in np.split(c[order], first[1:])][:len(found)], pa.binary())
+                                    for c in (word, share))], ["part", "words", "shares"])
 
-def _learn_pairs(docs: DataFrame, words: WordTable) -> WordTable:
+    texts = docs if scored else docs.where("learn")
+    told = rare.select("part", "word", "share").mapInArrow(tell, "part int, words binary, shares binary")
+    return texts.mapInArrow(pair, spec).unionByName(told, allowMissingColumns=True) \
+        .repartitionById(shared.value.parts, F.col("part")).sortWithinPartitions("part")
+
+
+def _merged(batches: Iterator[pa.RecordBatch], words: WordTable) -> Iterator[tuple]:
+    """(packed rows, contexts, followers, counts, shares, home) of each part's
+    distinct pairs; ``shares`` are the followers' own probabilities, and
+    ``home`` leads to the pairs from those packed."""
+    common = len(words.hashes)
+    for part in groups(batches, ["part"]):
+        told, packed = part.filter(pc.is_valid(part["words"])), part.filter(pc.is_valid(part["contexts"]))
+        if not packed.num_rows:
+            continue
+        others = [np.frombuffer(x, np.uint64) for x in packed["others"].to_pylist()]
+        rare, at = np.unique(np.concatenate(others), return_inverse=True)
+        begin = np.cumsum([0, *map(len, others[:-1])])
+
+        def numbers(column: str) -> np.ndarray:
+            held = [_unpacked(x) for x in packed[column].to_pylist()]
+            ids = np.concatenate(held).astype(np.int64)
+            far = ids >= common
+            ids[far] = common + at[(ids + np.repeat(begin, [*map(len, held)]))[far] - common]
+            return ids
+
+        keys, home = np.unique(numbers("contexts") << 32 | numbers("followers"), return_inverse=True)
+        learned = np.concatenate([*map(_unpacked, packed["learned"].to_pylist())])
+        counts = np.bincount(home, learned, minlength=len(keys)).astype(np.int64)
+        contexts, followers = keys >> 32, keys & 0xFFFFFFFF
+        shares = np.concatenate([words.shares, np.zeros(len(rare))])
+        if told.num_rows:
+            names, values = (np.frombuffer(b"".join(told[c].to_pylist()), t) for c, t in (("words", np.uint64), ("shares", np.float64)))
+            here = np.isin(names, rare)
+            shares[common + np.searchsorted(rare, names[here])] = values[here]
+        yield packed, contexts, followers, counts, shares[followers], home
+
+
+def _learn_pairs(docs: DataFrame, rare: DataFrame, words: WordTable) -> WordTable:
     """Add the pairs' discounts and the backoff weights of contexts dealt to several parts."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
     highest = MOST_DISCOUNTED + 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        wide = words.spread() > 1
-        for part in groups(batches, ["part"]):
-            contexts, followers, counts, _ = _merged(part)
+        wide = np.flatnonzero(words.spread() > 1)
+        for _, contexts, _, counts, shares, _ in _merged(batches, words):
             times, n = np.unique(counts, return_counts=True)
             rows = [(-1, int(r), int(k), 0.0) for r, k in zip(times, n) if 0 < r <= highest]
-            for c in np.unique(contexts[wide[contexts]]):
+            for c in np.unique(contexts[np.isin(contexts, wide)]):
                 own = (contexts == c) & (counts > 0)
-                share = words.shares[followers[own]].sum()
+                share = shares[own].sum()
                 rows += [(int(c), int(r), int(k), 0.0) for r, k in zip(*np.unique(counts[own], return_counts=True))]
                 rows.append((int(c), 0, 0, float(share)))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else [
                 pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], ["context", "times", "n", "share"])
 
-    found = _pairs(docs, shared, scored=False).mapInArrow(summarise, "context long, times long, n long, share double") \
+    found = _pairs(docs, rare, shared, scored=False).mapInArrow(summarise, "context long, times long, n long, share double") \
         .groupBy("context", "times").agg(F.sum("n").alias("n"), F.sum("share").alias("share")).collect()
     stays = discounts({r["times"]: r["n"] for r in found if r["context"] < 0})
     totals, kept, shares = {}, {}, {}
@@ -219,23 +274,22 @@ def _learn_pairs(docs: DataFrame, words: WordTable) -> WordTable:
         c: (1 - kept[c] / totals[c]) / max(1 - shares[c], 1e-12) if totals[c] else 1.0 for c in totals})
 
 
-def _pair_scores(docs: DataFrame, words: WordTable) -> DataFrame:
-    """(doc_id, score): every text's log10 probability with rare words as one word."""
+def _pair_scores(docs: DataFrame, rare: DataFrame, words: WordTable) -> DataFrame:
+    """(doc_id, score): every text's log10 probability."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        for part in groups(batches, ["part"]):
-            contexts, followers, counts, home = _merged(part)
+        for part, contexts, _, counts, shares, home in _merged(batches, words):
             places, own = np.unique(contexts, return_inverse=True)
             kept = discounted(counts, words.stays) * (counts > 0)
             total = np.bincount(own, counts)
             left = total - np.bincount(own, kept)
-            unseen = 1 - np.bincount(own, words.shares[followers] * (counts > 0))
+            unseen = 1 - np.bincount(own, shares * (counts > 0))
             weight = np.where(total > 0, left / np.maximum(total, 1) / np.maximum(unseen, 1e-12), 1.0)
             for i in np.flatnonzero(np.isin(places, list(words.spread_totals))):
                 total[i], weight[i] = words.spread_totals[places[i]], words.spread_weights[places[i]]
-            chance = np.where(counts > 0, kept / np.maximum(total[own], 1), weight[own] * words.shares[followers])
+            chance = np.where(counts > 0, kept / np.maximum(total[own], 1), weight[own] * shares)
             logs = np.log10(np.maximum(chance, 1e-300))[home]
             end, out = 0, []
             for r in part.select(["slice", "rows", "doc_ids", "sizes", "users", "times"]).to_pylist():
@@ -251,12 +305,13 @@ def _pair_scores(docs: DataFrame, words: WordTable) -> DataFrame:
             sums = np.sum([np.frombuffer(x, np.float64) for x in rows["sums"].to_pylist()], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums)], ["doc_id", "score"])
 
-    return _pairs(docs, shared, scored=True).mapInArrow(score, "slice long, doc_ids binary, sums binary") \
+    return _pairs(docs, rare, shared, scored=True).mapInArrow(score, "slice long, doc_ids binary, sums binary") \
         .repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "doc_id long, score double")
 
 
 def _word_sums(docs: DataFrame, words: WordTable) -> DataFrame:
-    """(doc_id, n_tokens, known, logs, rare): sums over common words, and the others one by one."""
+    """(doc_id, n_tokens, known, logs, rare, parts): sums over common words, and
+    the others one by one, with the part that each one's pair is dealt to."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,17 +319,19 @@ def _word_sums(docs: DataFrame, words: WordTable) -> DataFrame:
         logs = np.log10(words.counts + 1.0)
         for rows in slices(batches, "text"):
             hashes, bounds = tokens(rows["text"])
-            ids, row = words.ids(hashes), np.repeat(np.arange(rows.num_rows), np.diff(bounds))
+            ids, others = words.numbered(hashes)
+            row = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
             common = ids < len(words.hashes)
             known = np.bincount(row[common], minlength=rows.num_rows)
             sums = np.bincount(row[common], logs[ids[common]], minlength=rows.num_rows)
-            rare = np.searchsorted(row[~common], np.arange(rows.num_rows + 1))
+            rare = pa.array(np.searchsorted(row[~common], np.arange(rows.num_rows + 1)), pa.int32())
+            parts = words.part_of(np.roll(ids, 1)[~common], ids[~common], others)
             yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(np.diff(bounds)), pa.array(known), pa.array(sums),
-                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~common].view(np.int64)))],
-                ["doc_id", "n_tokens", "known", "logs", "rare"])
+                [rows["doc_id"], pa.array(np.diff(bounds)), pa.array(known), pa.array(sums, pa.float64()),
+                 *(pa.ListArray.from_arrays(rare, pa.array(x)) for x in (hashes[~common].view(np.int64), parts))],
+                ["doc_id", "n_tokens", "known", "logs", "rare", "parts"])
 
-    return docs.mapInArrow(look_up, "doc_id long, n_tokens long, known long, logs double, rare array<long>")
+    return docs.mapInArrow(look_up, "doc_id long, n_tokens long, known long, logs double, rare array<long>, parts array<int>")
 
 
 def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -285,7 +342,8 @@ def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
     model, its end included, ``base_score`` the same under word frequencies
     with one added to each. Null and empty texts are just an end; a null
     ``learn`` counts as false. Rows with one doc_id, or none, are taken for
-    copies of one document and give one row.
+    copies of one document and give one row. ``common_words`` bounds how many
+    words each task holds in memory; results don't depend on it.
     """
     spark, none = docs.sparkSession, -(2**63)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(none)).alias("doc_id"), "text",
@@ -301,25 +359,25 @@ def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
     order = np.argsort(hashes)
     stays = discounts(times)
     shares = discounted(n[order], stays) / max(total, 1)
-    rest = 1 - float(shares.sum())
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    words = WordTable(hashes[order], np.append(n[order], total - n.sum()), np.append(shares, rest), 1 + size // PART_BYTES)
+    words = WordTable(hashes[order], n[order], shares, 1 + size // PART_BYTES)
 
-    # A rare word's part of what all rare words share; words never seen get what the discounts leave.
+    # A rare word's own probability; words never seen get what the discounts leave.
     left = 1 - sum(k * float(discounted(np.array(r), stays)) for r, k in times.items()) / max(total, 1)
     seen = F.coalesce("n", F.lit(0))
     stay = F.element_at(F.array(*map(F.lit, map(float, stays))), (F.least(seen, F.lit(MOST_DISCOUNTED)) + 1).cast("int"))
     lost = float(MOST_DISCOUNTED * (1 - stays[-1]))
     chance: Column = F.when(seen == 0, left).when(seen <= MOST_DISCOUNTED, seen * stay / max(total, 1)).otherwise((seen - lost) / max(total, 1))
-    sums = _word_sums(docs, words)
-    rare = sums.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("uses")) \
-        .join(counts, "word", "left").select(
-        "doc_id", F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"), F.when(seen > 0, F.col("uses")).otherwise(0).alias("known"),
-        (F.col("uses") * F.log10(seen + 1.0)).alias("logs"), (F.col("uses") * F.log10(chance / rest)).alias("score"))
+    sums = materialize(_word_sums(docs, words), "word_sums")
+    rare = materialize(sums.select("doc_id", F.explode(F.arrays_zip("rare", "parts")).alias("one")).select(
+        "doc_id", F.col("one.rare").alias("word"), F.col("one.parts").alias("part")).join(
+        counts.where(F.col("n") < least), "word", "left").select("doc_id", "part", "word", seen.alias("n"), chance.alias("share")), "rare_words")
+    no_sums = [F.lit(0).alias("copies"), F.lit(0).alias("n_tokens")]
+    looked_up = rare.select("doc_id", *no_sums, (F.col("n") > 0).cast("long").alias("known"), F.log10(F.col("n") + 1.0).alias("logs"), F.lit(0.0).alias("score"))
     plain = sums.select("doc_id", F.lit(1).alias("copies"), "n_tokens", "known", "logs", F.lit(0.0).alias("score"))
-    pairs = _pair_scores(docs, _learn_pairs(docs, words)).select(
-        "doc_id", F.lit(0).alias("copies"), F.lit(0).alias("n_tokens"), F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "score")
-    added = plain.unionByName(rare).unionByName(pairs).groupBy("doc_id").agg(
+    pairs = _pair_scores(docs, rare, _learn_pairs(docs, rare, words)).select(
+        "doc_id", *no_sums, F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "score")
+    added = plain.unionByName(looked_up).unionByName(pairs).groupBy("doc_id").agg(
         *(F.sum(c).alias(c) for c in ("copies", "n_tokens", "known", "logs", "score")))
     tokens_each = (F.col("n_tokens") / F.col("copies")).cast("long")
     return added.select(

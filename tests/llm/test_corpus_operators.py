@@ -127,8 +127,10 @@ def test_katz_equals_brute_force_and_sums_to_one(spark, monkeypatch, part_tokens
     for i, text in [(0, learn[0]), *((100 + i, t) for i, t in enumerate(others))]:
         score, off = brute_katz(learn, text)
         assert got[i].score == pytest.approx(score, rel=1e-6) and off < 1e-9
-    few = {r.doc_id: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), 4).collect()}
-    assert all(few[i].base_score == pytest.approx(got[i].base_score) and few[i].n_known == got[i].n_known for i in got)
+    for held in (4, 0):
+        few = {r.doc_id: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), held).collect()}
+        assert all(few[i].base_score == pytest.approx(got[i].base_score) and few[i].n_known == got[i].n_known for i in got)
+        assert all(few[i].score == pytest.approx(got[i].score, rel=1e-6) for i in got)
 
 
 def test_near_duplicates_equal_brute_force(corpus):
