@@ -1,11 +1,14 @@
 """Replace personal data in texts by pseudonyms of the same format.
 
-Card numbers, phone numbers, social security numbers, IPv4 addresses and dates
-are permuted within their format by a keyed Feistel network, so the same value
-gets the same pseudonym in every document, different values stay different,
-and what was valid stays valid. Card numbers must pass the Luhn check and dates
-must exist, otherwise they are ordinary digits and stay. Addresses and secrets
-whose length is open get a keyed digest in the same alphabet.
+Card numbers, IBANs, phone numbers, social security numbers, IPv4 addresses and
+dates are permuted within their format by a keyed Feistel network, so the same
+value gets the same pseudonym in every document, different values stay
+different, and what was valid stays valid. Card numbers must pass the Luhn
+check, IBANs the one modulo 97, and dates must exist, otherwise they are
+ordinary text and stay. Phone numbers have a country code, a bracketed area
+code, or the separated national form of North America or of countries that dial
+a leading zero. Addresses and secrets whose length is open get a keyed digest in
+the same alphabet.
 
 All work is done by SQL expressions on each row; nothing is shuffled.
 """
@@ -17,21 +20,36 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+AMERICAN = r"(?<![0-9][.-])(?:1[ .-])?[2-9][0-9]{2}(?<gap>[ .-])[2-9][0-9]{2}\k<gap>[0-9]{4}(?![0-9]|[.-][0-9])"
+# Pairs of digits are a number only if there are five of them: more are a list.
+LEADING_ZERO = (r"(?<!(?<![0-9])[0-9]{2}[ .-])0[1-9](?<pair>[ .-])[0-9]{2}(?:\k<pair>[0-9]{2}){3}(?![0-9]|\k<pair>[0-9]{2}(?![0-9]))"
+                r"|(?<![0-9][.-])0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9]|[ .-][0-9]{3})")
+
 # All begin where a word does, so a text is mostly skipped; none gives characters
 # back over more than a few places, so any text is read in linear time.
 PATTERNS = {
     "email": r"(?<![._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:[.][A-Za-z0-9-]++)+",
     "secret": r"(?=[A-Fa-f]*+[0-9])(?=[0-9]*+[A-Fa-f])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])",
-    "date": r"(?<![./-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]([./])[0-3][0-9]\1(?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
+    "date": r"(?<![./-])(?:(?:19|20)[0-9]{2}-[01]?[0-9]-[0-3]?[0-9]|[0-3]?[0-9](?<mark>[./-])[0-3]?[0-9]\k<mark>(?:19|20)[0-9]{2})"
+            r"(?![0-9]|[./-][0-9])",
     "address": r"(?<![.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])[.]){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|[.][0-9])",
     "social": r"(?<![-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "phone": r"(?:[+][0-9]{1,3}[ .-]?)?[(][0-9]{2,4}[)][ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|[+][0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])",
+    "national": AMERICAN + "|" + LEADING_ZERO,
     "card": r"[0-9]{13,19}(?![0-9])|[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}|[0-9]{6}[ -][0-9]{5})(?![0-9])",
+    "iban": "(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+        f"(?:{lands})[0-9]{{2}}(?: ?[0-9A-Z]){{{n - 4}}}" for n, lands in IBAN_LENGTHS.items()) + ")(?![0-9A-Za-z])",
 }
 ANY_PATTERN = "(?<![0-9A-Za-z])(?:" + "|".join(
-    ["(?=[0-9+(])(?:" + "|".join(PATTERNS[k] for k in ("date", "address", "social", "phone", "card")) + ")",
-     PATTERNS["email"], PATTERNS["secret"]]) + ")"
+    ["(?=[0-9+(])(?:" + "|".join(PATTERNS[k] for k in ("date", "address", "social", "phone", "national", "card")) + ")",
+     PATTERNS["email"], PATTERNS["secret"], PATTERNS["iban"]]) + ")"
 
 # 1900-01-01 to 2099-12-31 are 73049 = 17 x 4297 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
@@ -100,6 +118,43 @@ def _number(value: Column, key: Column, kind: str) -> Column:
     return _filled(value, F.concat(first, rest))
 
 
+def _national(value: Column, key: Column) -> Column:
+    """All digits but those that the format restricts: a leading zero and the
+    next, or the first of a North American area and exchange code."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    before = F.length(digits) - 9
+
+    def spread(free: Column) -> Column:
+        return F.concat(F.substr(digits, F.lit(1), before), F.substr(free, F.lit(1), F.lit(2)),
+                        F.substr(digits, before + 3, F.lit(1)), F.substr(free, F.lit(3)))
+
+    american = F.concat(F.substr(digits, before + 1, F.lit(2)), F.substr(digits, before + 4))
+    zero = F.concat(F.substr(digits, F.lit(1), F.lit(2)), _digits_permuted(F.substr(digits, F.lit(3)), key, "national"))
+    return _filled(value, F.when(digits.startswith("0"), zero).otherwise(
+        F.transform(F.array(_digits_permuted(american, key, "national")), spread)[0]))
+
+
+def iban_remainder(iban: Column) -> Column:
+    """An IBAN's remainder modulo 97, which is 1 if it is valid."""
+    turned = F.split(F.concat(F.substr(iban, F.lit(5)), F.substr(iban, F.lit(1), F.lit(4))), "")
+    return F.aggregate(turned, F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(value: Column, key: Column) -> Column:
+    """Country and letters stay; the check digits are those of the new number."""
+    iban = F.regexp_replace(value, " ", "")
+    country, account = F.substr(iban, F.lit(1), F.lit(2)), F.substr(iban, F.lit(5))
+    digits = F.regexp_replace(account, "[^0-9]", "")
+
+    def with_check(new: Column) -> Column:
+        rest = iban_remainder(F.concat(country, F.lit("00"), _filled(account, new)))
+        return F.concat(F.lpad((98 - rest).cast("string"), 2, "0"), new)
+
+    whole = F.transform(F.array(_digits_permuted(digits, key, "iban")), with_check)[0]
+    return F.when((iban_remainder(iban) == 1) & (F.length(digits) > 1), _filled(value, whole)).otherwise(value)
+
+
 def _address(value: Column, key: Column) -> Column:
     part = F.transform(F.split(value, "[.]"), lambda p: p.cast("int"))
     size = F.lit(65536)
@@ -109,17 +164,21 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Written as before: ISO, or day first, or month first where only that exists."""
-    mark = F.substr(value, F.lit(3), F.lit(1))
+    """Written as before: ISO, or day first, or month first where only that
+    exists; without leading zeros if the value lacks one."""
+    mark = F.regexp_extract(value, "[./-]", 0)
     parts = F.split(value, "[./-]")
+
+    def put(d: Column, order: str) -> Column:
+        short = order.replace("MM", "M").replace("dd", "d")
+        return F.replace(F.when(F.length(value) == 10, F.date_format(d, order)).otherwise(F.date_format(d, short)), F.lit(" "), mark)
+
     written = {
-        "iso": (F.concat_ws("-", parts[0], parts[1], parts[2]), lambda d: F.date_format(d, "yyyy-MM-dd")),
-        "day": (F.concat_ws("-", parts[2], parts[1], parts[0]), lambda d: F.concat(
-            F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))),
-        "month": (F.concat_ws("-", parts[2], parts[0], parts[1]), lambda d: F.concat(
-            F.date_format(d, "MM"), mark, F.date_format(d, "dd"), mark, F.date_format(d, "yyyy"))),
+        "iso": (F.concat_ws("-", parts[0], parts[1], parts[2]), lambda d: put(d, "yyyy MM dd")),
+        "day": (F.concat_ws("-", parts[2], parts[1], parts[0]), lambda d: put(d, "dd MM yyyy")),
+        "month": (F.concat_ws("-", parts[2], parts[0], parts[1]), lambda d: put(d, "MM dd yyyy")),
     }
-    iso = value.substr(5, 1) == "-"
+    iso = value.rlike("^[0-9]{4}")
     first, (small, large) = F.lit(FIRST_DAY).cast("date"), DAY_PARTS
 
     def moved(text: Column, write) -> Column:
@@ -158,6 +217,7 @@ def pseudonym(value: Column, key: Column) -> Column:
     return (F.when(value.contains("@"), _email(value, key)).when(is_kind("secret"), _secret(value, key))
             .when(is_kind("date"), _date(value, key)).when(is_kind("address"), _address(value, key))
             .when(is_kind("social"), _number(value, key, "social")).when(is_kind("phone"), _number(value, key, "phone"))
+            .when(is_kind("national"), _national(value, key)).when(is_kind("iban"), _iban(value, key))
             .otherwise(_card(value, key)))
 
 

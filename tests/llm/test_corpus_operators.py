@@ -69,6 +69,23 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert (got[3], got[4], got[5]) == (" ".join(left), None, "")
 
 
+def test_national_numbers_short_dates_and_ibans(spark):
+    # Invented phone numbers and dates; the IBANs are the published examples.
+    forms = {"212-555-0142": r"2\d\d-5\d\d-\d{4}", "1 212 555 0142": r"1 2\d\d 5\d\d \d{4}", "06 12 34 56 78": r"06( \d\d){4}",
+             "020 7946 0958": r"02\d \d{4} \d{4}", "07700 900123": r"07\d{3} \d{6}", "3/14/1985": r"\d\d?/\d\d?/\d{4}", "1.2.2003": r"\d\d?\.\d\d?\.\d{4}",
+             "1985-3-4": r"\d{4}-\d\d?-\d\d?", "14-03-1985": r"\d\d-\d\d-\d{4}", "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+             "BE68 5390 0754 7034": r"BE\d\d( \d{4}){3}", "GB29NWBK60161331926819": r"GB\d\dNWBK\d{14}"}
+    stay = ["DE88 3704 0044 0532 0130 00", "112-555-0142", "212-555-0142-7", "01 02 03 04 05 06 07", "31/2/2001", "3/14", "1.2.3", "212 555", "10-20-30"]
+    rows = [(i, f"on {v} AND more") for i, v in enumerate([*forms, *stay])]
+    got = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for (value, form), text in zip(forms.items(), got):
+        assert re.fullmatch(f"on {form} AND more", text) and value not in text, (value, text)
+    assert got[len(forms):] == [text for _, text in rows[len(forms):]]
+    for text in got[len(forms) - 3:len(forms)]:
+        iban = text[3:-9].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_dates_are_permuted(spark):
     days = spark.sql("SELECT id AS doc_id, cast(date_add(DATE'1900-01-01', cast(id AS int)) AS string) AS text FROM range(0, 73049, 7)")
     got = pseudonyms.pseudonymize(days, "k")
