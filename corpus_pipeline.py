@@ -7,6 +7,7 @@ and returns those it keeps itself. ``run`` applies all stages to a folder of tab
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_bpe, decontamination, jobs, near_duplicates, pseudonyms, quality
 from fleetlake.llm.vocabulary import rank_file
@@ -26,8 +27,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contaminated(docs, jobs.table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # ids may be missing
+    leaks = decontamination.contaminated(by_text, jobs.table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

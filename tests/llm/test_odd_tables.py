@@ -79,6 +79,13 @@ def test_stage_takes_odd_and_empty_tables(spark, odd, tables, name, stage):
             assert got.columns == docs.columns
 
 
+def test_leaks_without_an_id_are_dropped(spark, tables):
+    leak = items(spark).where("item_id = 1").first().text
+    docs = spark.createDataFrame([(None, f"before {leak} after"), (None, "clean"), (None, None), (1, leak), (2, "clean")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(2, 'clean')", "(None, 'clean')", "(None, None)"]
+
+
 def test_pipeline_keeps_one_clean_copy(spark, tables, odd, monkeypatch):
     odd.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{tables}/documents.parquet")
     monkeypatch.setattr(corpus_pipeline.jobs, "GOOD_SCORE", 0.0)  # so few labels teach nothing
