@@ -5,7 +5,8 @@ hardly ever agree. Items are therefore partitioned by size, and for each size
 class the document is cut into overlapping windows about twice as long, of
 which one holds any occurrence whole. An item whose minimum equals a window's
 under one of the hash functions is a candidate, verified by exact containment
-of its five-word shingles in the document.
+of its five-word shingles in the document. Items of fewer words are looked up
+among the document's runs of as many words.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import slices, word_shingles
+from fleetlake.llm.text import SHINGLE_WORDS, slices, word_shingles
 
 BLOCK_BYTES = 32 << 20
+DISTINCTIVE_BYTES = 20
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -41,6 +43,15 @@ class ItemIndex:
         self.ids, self.containment = np.array(ids, np.int64), containment
         sizes = np.array([len(s) for s in self.shingles])
         classes = np.where(sizes > 0, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int), -1)
+        words = np.diff(word_shingles(pa.array(texts, pa.string()), 1)[1])
+        short = (words > 0) & (words < SHINGLE_WORDS) & np.array([len(t.encode()) >= DISTINCTIVE_BYTES for t in texts], bool)
+        classes[short] = -1
+        self.short = {}
+        for n in np.unique(words[short]):
+            members = np.flatnonzero(short & (words == n))
+            hashes = np.array([self.shingles[i][0] for i in members])
+            order = np.argsort(hashes)
+            self.short[int(n)] = hashes[order], members[order]
         self.signatures = {}
         for c in sorted(set(classes) - {-1}):
             members = np.flatnonzero(classes == c)
@@ -86,15 +97,27 @@ class ItemIndex:
                 yield r, int(self.ids[i]), share
 
 
+    def short_found_in(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+        """The same for items of fewer words than a shingle has."""
+        for n, (hashes, members) in self.short.items():
+            runs, bounds = word_shingles(texts, n)
+            row = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            left, right = (np.searchsorted(hashes, runs, side) for side in ("left", "right"))
+            at = np.flatnonzero(left < right)
+            for r, m in sorted({(int(row[i]), int(m)) for i in at for m in members[left[i]:right[i]]}):
+                yield r, int(self.ids[m]), 1.0
+
+
 def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, recall: float = 0.999) -> DataFrame:
     """(doc_id, item_id, containment) for every document and benchmark item
     with at least ``containment`` of the item's distinct shingles in the document.
 
     Items are taken in blocks of about ``BLOCK_BYTES`` of text, one pass over
     the documents for each, so what a task holds has a bound whatever the size
-    of the benchmark. An item of fewer than five words is one shingle of all
-    its words and matches only a document with just these words. Null and
-    empty texts match nothing; repeated rows and repeated items are each
+    of the benchmark. An item of fewer than five words must occur whole; if it
+    is also shorter than ``DISTINCTIVE_BYTES``, as "yes" is, it would occur
+    anywhere and matches only a document with just these words. Null and empty
+    texts match nothing; repeated rows and repeated items are each
     reported. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -110,7 +133,7 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, re
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "text"):
                 shingles, bounds = word_shingles(part["text"])
-                found = list(index.value.found_in(shingles, bounds)) if len(shingles) else []
+                found = [*index.value.found_in(shingles, bounds), *index.value.short_found_in(part["text"])] if len(shingles) else []
                 rows, ids, shares = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(shares, pa.float64())],

@@ -206,6 +206,14 @@ def test_items_are_found_in_long_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
+def test_items_of_few_words_are_found(spark):
+    items = [(1, "Photosynthesis converts sunlight"), (2, "incomprehensibilities"), (3, "yes"), (4, "photosynthesis converts nothing")]
+    docs = [(1, prose(3000) + " photosynthesis, converts SUNLIGHT. " + prose(50)), (2, "yes incomprehensibilities"), (3, "Yes!"), (4, "photosynthesis converts"),
+            (5, "Photosynthesis converts sunlight")]
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (5, 1)]
+
+
 def test_quality_is_learned_and_odd_texts_are_scored(spark, corpus):
     good, bad = [prose(200) for _ in range(60)], [prose(200).upper().replace(" ", "!! ") for _ in range(60)]
     df = spark.createDataFrame([(i, t, int(i < 60)) for i, t in enumerate(good + bad)], "doc_id long, text string, label int")
