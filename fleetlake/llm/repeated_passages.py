@@ -1,12 +1,12 @@
 """Remove passages that occur more than once anywhere in a corpus.
 
-The suffix-array method of bucket-pointer refinement, cut to the depth that
-matters: two positions repeat each other if their next ``DEPTH`` bytes agree.
+Two positions repeat each other if their next ``DEPTH`` bytes agree. Hashes of
+whole windows tell that directly, so no suffixes are sorted.
 
 1. Every window of ``DEPTH`` bytes goes to the bucket of the least 32-byte gram
    in it. Neighbouring windows mostly share that gram, so a bucket entry stands
    for a run of them, and equal windows always share a bucket.
-2. Buckets are refined by the identifier of all that a run's windows cover. Runs
+2. Buckets are split by the identifier of all that a run's windows cover. Runs
    that agree there repeat whole; a bucket with a single run repeats nowhere,
    unless the run meets itself.
 3. Only in the other buckets, as at a repeat's ends, are windows told apart one
