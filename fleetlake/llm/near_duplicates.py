@@ -1,10 +1,9 @@
 """Group near-duplicate documents: those that share most of their word shingles.
 
 Documents with the same set of shingles form a class and are represented by one
-of them. The representatives' MinHash signatures are sorted into the prefix
-tries of an LSH forest; matched prefixes are shortened until pairs at the
-threshold meet in some trie with the target probability. All pairs that meet
-are verified on their exact shingle sets, inside tasks, which report only each
+of them. The representatives' MinHash signatures are cut into bands (banded LSH),
+each as long as lets pairs at the threshold agree in some whole band with the
+target probability. All pairs that meet there are verified on their exact shingle sets, inside tasks, which report only each
 document's number of links and the parts that hang together.
 """
 
@@ -27,8 +26,8 @@ _SEEDS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, TREES * DEE
 
 
 def prefix_depth(similarity: float, recall: float) -> int:
-    """The longest prefix at which pairs of ``similarity`` meet in one of the
-    tries with probability ``recall``."""
+    """The longest band at which pairs of ``similarity`` meet in one of the
+    bands with probability ``recall``."""
     depth = DEEPEST
     while depth > 1 and 1 - (1 - similarity**depth) ** TREES < recall:
         depth -= 1
