@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, near_duplicates, nearest_vectors
+from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, main_text, near_duplicates, nearest_vectors
 from fleetlake.llm import pseudonyms, quality, repeated_passages, token_counts
 from fleetlake.llm.host_reputation import Rule
 from fleetlake.llm.vocabulary import rank_file
@@ -99,3 +99,8 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality_model(spark, docs, tables_dir))
     return scored.select("doc_id", (remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
