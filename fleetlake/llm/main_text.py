@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# Elements without an end tag.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is no markup.
+RAW = set("script style title textarea iframe noscript".split())
 # Elements that never hold article text.
 NO_PROSE = set("head title style script noscript template svg math iframe object canvas audio video "
                "nav footer aside form button select textarea dialog menu".split())
@@ -45,7 +45,11 @@ MENU_LINKS = 3
 LONG_PARAGRAPH = 80
 _COMMAS = re.compile("[,،、，]")
 _NAME = re.compile("[a-z0-9]+")
-_CUT_TAG = re.compile("<[/!?a-zA-Z][^>]*")
+# Comments, declarations and tags. What lacks its end runs to the page's end, so
+# that every character is read once, however damaged the page is.
+_MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z) |
+    <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+|'[^']*+|[^\s]*+))?+""")
 
 
 class Box:
@@ -73,12 +77,11 @@ class Paragraph:
         self.tag, self.text, self.box, self.link_chars, self.links = tag, text, box, link_chars, links
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """The boxes and paragraphs of one page, in page order. Missing and
     surplus end tags are tolerated, as browsers do."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.boxes = [Box("", "", None, False)]
         self.paragraphs: list[Paragraph] = []
         self._open: list[tuple[str, Box]] = [("", self.boxes[0])]  # element and the box its text belongs to
@@ -86,12 +89,26 @@ class PageTree(HTMLParser):
         self._pieces: list[str] = []
         self._link: list[str] | None = None
         self._link_chars = self._links = 0
-        last = max(html.rfind("<"), 0)
-        self.feed(html[:last] if _CUT_TAG.fullmatch(html, last) else html)  # a page may end within a tag
-        self.close()
+        self._read(html)
         self._end_paragraph()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at:markup.start()])
+            at = markup.end()
+            if markup["tag"]:
+                tag = markup["tag"].lower()
+                if markup["end"]:
+                    self._end(tag)
+                else:
+                    self._start(tag, markup["attributes"])
+                    if tag in RAW:
+                        close = re.compile(f"</{tag}(?![^\\s/>])", re.I).search(html, at)
+                        at = close.start() if close else len(html)
+        self._add_text(html[at:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
@@ -105,14 +122,15 @@ class PageTree(HTMLParser):
                 self._close_last()
             box = self._open[-1][1]
             if tag not in PARAGRAPHS:
-                name = " ".join(value.lower() for key, value in attrs if value and key in ("class", "id", "role"))
-                hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
+                found = {key.lower(): value.strip("\"'").lower() for key, value in _ATTRIBUTE.findall(attributes)}
+                name = " ".join(found[key] for key in ("class", "id", "role") if found.get(key))
+                hidden = "hidden" in found or found.get("aria-hidden") == "true"
                 box = Box(tag, name, box, box.dropped or hidden or self._is_other(tag, name))
                 self.boxes.append(box)
             self._open.append((tag, box))
             self._count[tag] = self._count.get(tag, 0) + 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self._end_link()
         elif self._count.get(tag):
@@ -120,11 +138,12 @@ class PageTree(HTMLParser):
             while self._close_last() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][1].dropped:
-            self._pieces.append(data)
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1][1].dropped:
+            text = unescape(text)
+            self._pieces.append(text)
             if self._link is not None:
-                self._link.append(data)
+                self._link.append(text)
 
     def _is_other(self, tag: str, name: str) -> bool:
         if tag in NO_PROSE:
