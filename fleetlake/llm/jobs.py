@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, main_text, near_duplicates, nearest_vectors
-from fleetlake.llm import pseudonyms, quality, repeated_passages, token_counts
+from fleetlake.llm import pseudonyms, quality, ranked_search, repeated_passages, token_counts
 from fleetlake.llm.host_reputation import Rule
 from fleetlake.llm.vocabulary import rank_file
 
@@ -104,3 +104,8 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by their terms."""
+    return ranked_search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)

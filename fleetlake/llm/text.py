@@ -69,6 +69,18 @@ class SubstringHashes:
         return mixed(value + (ends - starts).astype(np.uint64))
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``utf8_bytes`` data starts and ends. Words are parted
+    by white space and ASCII punctuation and never cross two rows."""
+    inside = _IN_WORD[data]
+    filled = np.flatnonzero(np.diff(bounds))
+    before, after = np.empty_like(inside), np.empty_like(inside)
+    before[1:], after[:-1] = inside[:-1], inside[1:]
+    before[bounds[filled]] = False
+    after[bounds[filled + 1] - 1] = False
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
 def word_shingles(column: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``n`` words, and each row's bounds among them.
 
@@ -79,14 +91,7 @@ def word_shingles(column: pa.Array, n: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     data, bounds = utf8_bytes(pc.utf8_lower(pc.fill_null(column, "")))
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = _IN_WORD[data]
-    filled = np.flatnonzero(np.diff(bounds))
-    before, after = np.empty_like(inside), np.empty_like(inside)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    before[bounds[filled]] = False
-    after[bounds[filled + 1] - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after) + 1
+    starts, ends = word_spans(data, bounds)
     words = SubstringHashes(data).of(starts, ends)
 
     first = np.searchsorted(starts, bounds)  # each row's first word
