@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, main_text, near_duplicates, nearest_vectors
-from fleetlake.llm import pseudonyms, quality, ranked_search, repeated_passages, token_counts
+from fleetlake.llm import prefix_trie, pseudonyms, quality, ranked_search, repeated_passages, token_counts
 from fleetlake.llm.host_reputation import Rule
 from fleetlake.llm.vocabulary import rank_file
+from fleetlake.session import stored_copy
 
 HOST_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
               Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
@@ -109,3 +110,10 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents most like each benchmark item by their terms."""
     return ranked_search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)
+
+
+def count_shared_beginnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations and what sharing it saves.
+    Up to five first turns come from the conversation's group of a hundred."""
+    with stored_copy(prefix_trie.numbered_turns(table(spark, tables_dir, "conversations")), "numbered_turns") as turns:
+        return prefix_trie.prefix_nodes(prefix_trie.with_shared_heads(turns, group=100, longest=5))
