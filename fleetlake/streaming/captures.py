@@ -1,15 +1,12 @@
-"""Count-window batching and outage alerts on the live snapshot stream.
+"""Outage alerts on the live snapshot stream.
 
 Usable captures are stored once, when first seen, under
-``captures/capture_date=<day>/epoch=<id>`` with their 1-based arrival
-position per feed; a repeated delivery is recognised by looking up only the
-days of the epoch's captures. Two small states sit beside them in alternating
-slots (see ``streaming.common.previous_state``): the last position per feed,
-and the open batch of each feed (at most N-1 captures). Closing a batch
-therefore needs the open batch and the epoch's own captures only, never the
-history. Every write is either an epoch's own partition or the slot the
-epoch owns, so a replayed epoch rewrites exactly the same rows, and a restart
-resumes the open batch from its state; it is never written out.
+``captures/capture_date=<day>/epoch=<id>``; a repeated delivery is recognised
+by looking up only the days of the epoch's captures. Two small states sit
+beside them in alternating slots (see ``streaming.common.previous_state``):
+each feed's first and last capture, and the current gap set. Every write is
+either an epoch's own partition or the slot the epoch owns, so a replayed
+epoch rewrites exactly the same rows.
 """
 
 from __future__ import annotations
@@ -20,19 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.telemetry import whole_seconds_between
 from fleetlake.operators.batching import sequence_positions
-from fleetlake.plans.ingest import first_deliveries
-from fleetlake.plans.sinks import batch_file_name, write_batches_csv
 from fleetlake.session import read_if_stored
-from fleetlake.sources.snapshots import flatten_snapshots, with_shape
+from fleetlake.sources.snapshots import with_shape
 from fleetlake.streaming.common import persisted, previous_state, write_epoch, write_state
 
 CAPTURES_DDL = ("feed string, capture_timestamp timestamp, arrival timestamp, seq bigint, "
                 "capture_date date, epoch bigint")
-PINGS_DDL = ("feed string, capture_timestamp timestamp, vehicle_id string, line string, latitude double, "
-             "longitude double, speed double, timestamp_gps bigint, placa string, sentido string, "
-             "trajeto string, raw_data string, body_digest string, capture_date date, epoch bigint")
-MEMBERS_DDL = ("feed string, capture_timestamp timestamp, batch_file string, batch_days array<date>, "
-               "capture_date date, epoch bigint")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -41,7 +31,7 @@ def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl) if stored is None else stored
 
 
-def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFrame:
+def read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFrame:
     """Rows stored under the given ``capture_date`` partitions only."""
     if not days:
         return spark.createDataFrame([], ddl)
@@ -50,7 +40,7 @@ def _read_days(spark: SparkSession, path: str, ddl: str, days: list) -> DataFram
     return spark.createDataFrame([], ddl) if stored is None else stored
 
 
-def _write_days(df: DataFrame, path: str, epoch_id: int) -> None:
+def write_days(df: DataFrame, path: str, epoch_id: int) -> None:
     """One epoch's captures or pings, one file per day: an epoch holds a few
     minutes of captures, so one writer per day avoids a file per task."""
     (df.repartition("capture_date").withColumn("epoch", F.lit(epoch_id).cast("long"))
@@ -76,7 +66,7 @@ def register_captures(snapshots: DataFrame, root: str,
               .groupBy("feed", "capture_timestamp").agg(F.min("received_at").alias("arrival"))
               .withColumn("capture_date", F.to_date("capture_timestamp")))
     days = [r[0] for r in usable.select("capture_date").distinct().collect()]  # a handful of days
-    prior = _read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") < epoch_id)
+    prior = read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") < epoch_id)
     fresh = usable.join(prior.select("feed", "capture_timestamp"), ["feed", "capture_timestamp"], "left_anti")
     counters, slot = previous_state(spark, f"{root}/feed_positions", epoch_id)
     if counters is None:
@@ -85,8 +75,8 @@ def register_captures(snapshots: DataFrame, root: str,
     fresh = (fresh.join(counters, "feed", "left")
              .withColumn("seq", (F.coalesce("last_seq", F.lit(0)) + F.row_number().over(order)).cast("long"))
              .select("feed", "capture_timestamp", "arrival", "seq", "capture_date"))
-    _write_days(fresh, f"{root}/captures", epoch_id)
-    fresh = _read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") == epoch_id)
+    write_days(fresh, f"{root}/captures", epoch_id)
+    fresh = read_days(spark, f"{root}/captures", CAPTURES_DDL, days).where(F.col("epoch") == epoch_id)
     added = fresh.groupBy("feed").agg(F.max("seq").alias("last_seq"), F.min("capture_timestamp").alias("first_ts"),
                                       F.max("capture_timestamp").alias("last_ts"))
     merged = (counters.unionByName(added).groupBy("feed")
@@ -95,97 +85,6 @@ def register_captures(snapshots: DataFrame, root: str,
     return fresh, counters, write_state(merged, f"{root}/feed_positions", epoch_id, slot), days
 
 
-def batches_of(captures: DataFrame, n: int) -> DataFrame:
-    """Batch index, position and completeness from arrival positions."""
-    totals = captures.groupBy("feed").agg(F.max("seq").alias("_total"))
-    batch = F.floor((F.col("seq") - 1) / n).cast("long")
-    return (captures.join(totals, "feed")
-            .select("feed", "capture_timestamp", batch.alias("batch_index"),
-                    (((F.col("seq") - 1) % n) + 1).cast("long").alias("position"),
-                    (batch < F.floor(F.col("_total") / n)).alias("is_complete")))
-
-
-def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landing: str, n: int = 10,
-                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Batch captures by count as responses stream in; each batch completed by
-    an epoch is written as one CSV file (a replay overwrites the same
-    partition). When a capture is delivered again with other content, the new
-    pings join its batch, whose file is written anew if it was closed before."""
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh, _before, positions, days = register_captures(batch, root, epoch_id)
-        delivery = ["feed", "capture_timestamp", "body_digest"]
-        seen = _read_days(spark, f"{root}/pings", PINGS_DDL, days).where(F.col("epoch") < epoch_id)
-        pings = (flatten_snapshots(first_deliveries(batch).withColumn("body_digest", F.sha2("body", 256)), keep=delivery)
-                 .join(seen.select(delivery).distinct(), delivery, "left_anti")
-                 .withColumn("capture_date", F.to_date("capture_timestamp")))
-        _write_days(pings, f"{root}/pings", epoch_id)
-        opened, slot = previous_state(spark, f"{root}/open_batch", epoch_id)
-        pool = fresh.select("feed", "capture_timestamp", "seq", "capture_date")
-        if opened is not None:
-            pool = opened.unionByName(pool)
-        pool = (pool.join(positions, "feed")
-                .withColumn("batch_index", F.floor((F.col("seq") - 1) / n).cast("long"))
-                .withColumn("_closed", F.col("batch_index") < F.floor(F.col("last_seq") / n)))
-        write_state(pool.where(~F.col("_closed")).select("feed", "capture_timestamp", "seq", "capture_date"),
-                    f"{root}/open_batch", epoch_id, slot)
-        members = pool.where("_closed").select("feed", "capture_timestamp", "batch_index", "capture_date")
-        closed, closed_slot = previous_state(spark, f"{root}/last_closed", epoch_id)
-        newest = (members.groupBy("feed", "batch_index").agg(F.min("capture_timestamp").alias("first_capture"))
-                  .groupBy("feed").agg(F.max_by("first_capture", "batch_index").alias("first_capture")))
-        if closed is not None:
-            newest = closed.join(newest.select("feed"), "feed", "left_anti").unionByName(newest)
-        write_state(newest, f"{root}/last_closed", epoch_id, closed_slot)
-        names = members.groupBy("feed", "batch_index").agg(
-            batch_file_name(F.max("capture_timestamp")).alias("batch_file"),
-            F.collect_set("capture_date").alias("batch_days"))
-        _write_days(members.join(names, ["feed", "batch_index"]).drop("batch_index"), f"{root}/batch_members", epoch_id)
-        # Batches to write: those closed now, and earlier ones that got more pings.
-        added = _read_days(spark, f"{root}/pings", PINGS_DDL, days).where(F.col("epoch") == epoch_id)
-        touched = (_read_days(spark, f"{root}/batch_members", MEMBERS_DDL, days).where(F.col("epoch") < epoch_id)
-                   .join(added.select("feed", "capture_timestamp").distinct(), ["feed", "capture_timestamp"], "left_semi")
-                   .select("feed", "batch_file", "batch_days")
-                   .unionByName(names.select("feed", "batch_file", "batch_days")))
-        batch_days = [r[0] for r in touched.select(F.explode("batch_days")).distinct().collect()]  # at most N per batch
-        if not batch_days:
-            return
-        members = (_read_days(spark, f"{root}/batch_members", MEMBERS_DDL, batch_days).where(F.col("epoch") <= epoch_id)
-                   .join(touched.select("feed", "batch_file").distinct(), ["feed", "batch_file"], "left_semi")
-                   .select("feed", "capture_timestamp", "batch_file"))
-        stored = _read_days(spark, f"{root}/pings", PINGS_DDL, batch_days).where(F.col("epoch") <= epoch_id)
-        write_batches_csv(stored.drop("capture_date", "epoch").join(members, ["feed", "capture_timestamp"]),
-                          landing, mode="overwrite")
-
-    w = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
-
-
-def stream_batches_result(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return batches_of(stored_captures(spark, root), n)
-
-
-def stream_buffer_status(spark: SparkSession, root: str, as_of, n: int = 10) -> DataFrame:
-    """Per feed, its last batch as the stream holds it: the open batch when it
-    has captures, else the last closed batch (N captures, complete). Read from
-    the stream's small states only, never from the stored captures."""
-    from fleetlake.functions.telemetry import whole_seconds_between
-    opened, _ = previous_state(spark, f"{root}/open_batch", 2 ** 62)
-    closed, _ = previous_state(spark, f"{root}/last_closed", 2 ** 62)
-    empty_open = spark.createDataFrame([], "feed string, capture_timestamp timestamp, seq bigint, capture_date date")
-    opened = opened if opened is not None else empty_open
-    closed = closed if closed is not None else spark.createDataFrame([], "feed string, first_capture timestamp")
-    open_rows = opened.groupBy("feed").agg(F.count(F.lit(1)).alias("captures_count"),
-                                          F.min("capture_timestamp").alias("first_capture"))
-    closed_rows = (closed.join(open_rows.select("feed"), "feed", "left_anti")
-                   .select("feed", F.lit(n).cast("long").alias("captures_count"), "first_capture"))
-    rows = open_rows.unionByName(closed_rows)
-    return rows.select("feed", "captures_count", F.lit(n).cast("long").alias("target_captures"),
-                       whole_seconds_between("first_capture", as_of).alias("elapsed_seconds"),
-                       (F.col("captures_count") == n).alias("is_complete"))
-
-
 GAPS_DDL = "feed string, gap_start timestamp, gap_end timestamp, gap_seconds bigint, epoch bigint"
 GAP_KEY = ["feed", "gap_start", "gap_end"]
 

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import BRONZE_TABLE_DDL, FEED_SNAPSHOTS_DDL, PINGS_DDL, SILVER_B_COLUMNS
-from fleetlake.streaming import captures, fleet, gold, ingest, windows
+from fleetlake.streaming import batches, captures, fleet, gold, ingest, windows
 from fleetlake.streaming.common import file_stream, run_until_idle
 
 SILVER_B_DDL = (
@@ -51,20 +51,20 @@ def stream_ten_minute_windows(spark: SparkSession, landing: str, root: str,
 
 def stream_batch_captures(spark: SparkSession, landing: str, root: str, n: int = 10,
                           files_per_trigger: int = 1) -> DataFrame:
-    run_until_idle(captures.start_batch_captures(_snapshots(spark, landing, files_per_trigger), f"{root}/state",
+    run_until_idle(batches.start_batch_captures(_snapshots(spark, landing, files_per_trigger), f"{root}/state",
                                                  f"{root}/checkpoint", f"{root}/landing", n))
-    return captures.stream_batches_result(spark, f"{root}/state", n)
+    return batches.stream_batches_result(spark, f"{root}/state", n)
 
 
 def stream_capture_buffer_status(spark: SparkSession, landing: str, root: str, n: int = 10,
                                  as_of: datetime | None = None, files_per_trigger: int = 1) -> DataFrame:
     """Run (or resume) the batching stream, then report each feed's last batch
     from the stream's state."""
-    run_until_idle(captures.start_batch_captures(_snapshots(spark, landing, files_per_trigger), f"{root}/state",
+    run_until_idle(batches.start_batch_captures(_snapshots(spark, landing, files_per_trigger), f"{root}/state",
                                                  f"{root}/checkpoint", f"{root}/landing", n))
     from pyspark.sql import functions as F
     when = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
-    return captures.stream_buffer_status(spark, f"{root}/state", when, n)
+    return batches.stream_buffer_status(spark, f"{root}/checkpoint", when, n)
 
 
 def stream_feed_gaps(spark: SparkSession, landing: str, root: str, threshold_seconds: int = 300,

@@ -17,7 +17,7 @@ from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
 from fleetlake.streaming import jobs
-from fleetlake.streaming.captures import start_batch_captures
+from fleetlake.streaming.batches import start_batch_captures
 from fleetlake.streaming.common import previous_state, write_state
 
 AS_OF = datetime(2025, 11, 5, tzinfo=timezone.utc)
@@ -144,15 +144,35 @@ def test_gold_refresh_and_row_checks_streams(spark, sf_small, root):
     assert len(got_counts) == 15 and not ({"unique_row_hash", "recent_data"} & set(got_counts))
 
 
-def test_streaming_windows_use_no_python(spark):
-    df = spark.readStream.format("rate").load().select(
-        F.col("timestamp").alias("capture_timestamp"), F.col("value").cast("string").alias("vehicle_id"))
-    from fleetlake.streaming.windows import window_aggregates
+def test_windows_merge_over_any_split(spark, tmp_path):
+    # Made-up pings: more vehicles than one bitmap holds, some without an id, a window filled by late rows.
+    from fleetlake.streaming.windows import current_windows, start_ten_minute_windows
+    pings = spark.range(90_000).select(
+        F.timestamp_seconds(1_760_000_000 + F.col("id") % 7 * 400).alias("capture_timestamp"),
+        F.when(F.col("id") % 50 > 0, (F.col("id") * 7 % 40_000).cast("string")).alias("vehicle_id"), (F.col("id") % 3).alias("part"))
+    landing = f"{tmp_path}/landing"
+    for run in ((0,), (1, 2)):
+        for part in run:
+            pings.where(F.col("part") == part).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(pings.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        start_ten_minute_windows(stream, f"{tmp_path}/windows", f"{tmp_path}/checkpoint").awaitTermination()
+        _drop_last_commit(f"{tmp_path}/checkpoint")
+    start_ten_minute_windows(stream, f"{tmp_path}/windows", f"{tmp_path}/checkpoint").awaitTermination()
+    want = pings.groupBy(F.window("capture_timestamp", "10 minutes").start.alias("window_start")).agg(
+        F.count_distinct("capture_timestamp").alias("captures"), F.count("*").alias("pings"), F.count_distinct("vehicle_id").alias("vehicles"))
+    assert _same(current_windows(spark, f"{tmp_path}/windows").drop("window_end"), want)
+    days = [d for d in os.listdir(f"{tmp_path}/windows/days") if d.startswith("window_day")]
+    assert all(len(os.listdir(f"{tmp_path}/windows/days/{d}")) <= 2 for d in days)
+
+
+def test_windows_use_no_python(spark):
+    from fleetlake.streaming.windows import merge_windows, window_bitmaps
+    pings = spark.range(9).select(F.timestamp_seconds("id").alias("capture_timestamp"), F.col("id").cast("string").alias("vehicle_id"))
+    numbers = pings.select("vehicle_id", F.col("vehicle_id").cast("long").alias("number"))
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        window_aggregates(df).explain(True)
-    plan = buf.getvalue()
-    assert "Aggregate" in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+        merge_windows(window_bitmaps(pings, numbers)).explain("formatted")
+    assert "Python" not in buf.getvalue() and "Arrow" not in buf.getvalue()
 
 
 def test_gold_b_state_merges_like_batch(spark):
@@ -251,8 +271,8 @@ def test_batches_close_exactly_at_epoch_ends(spark, tmp_path):
         for f in fs:
             if f.endswith(".csv"):
                 assert len(open(os.path.join(d, f)).read().strip().split("\n")) == 11
-    from fleetlake.streaming.captures import stream_buffer_status
-    status = stream_buffer_status(spark, str(tmp_path / "job" / "state"),
+    from fleetlake.streaming.batches import stream_buffer_status
+    status = stream_buffer_status(spark, str(tmp_path / "job" / "checkpoint"),
                                   F.lit(t0 + timedelta(minutes=30)).cast("timestamp")).collect()
     assert [(r.feed, r.captures_count, r.is_complete, r.elapsed_seconds) for r in status] == [("f", 10, True, 1200)]
 
