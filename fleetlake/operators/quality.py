@@ -209,14 +209,17 @@ def _gold_totals(gold: DataFrame) -> DataFrame:
 
 
 def gold_reconciliation(silver: DataFrame, gold: DataFrame, test_date: Column,
-                        speed_tolerance: float = 0.1) -> DataFrame:
+                        speed_tolerance: float = 0.1, totals: DataFrame | None = None) -> DataFrame:
     """Recompute one day's silver groups and report where gold disagrees.
+    ``totals`` gives the groups where they are known already.
 
     Inner join on line and period: NULL lines and one-sided groups drop out.
     Both sides are filtered to the day before the join, so only one day's
     groups are shuffled.
     """
-    s = silver_group_totals(silver.where(F.col("capture_date") == test_date)).select(
+    if totals is None:
+        totals = silver_group_totals(silver.where(F.col("capture_date") == test_date))
+    s = totals.where(F.col("date_partition") == test_date).select(
         F.col("line").alias("s_line"), F.col("period_of_day").alias("s_period"),
         "s_vehicles", "s_observations", "s_avg_speed")
     g = _gold_totals(gold.where(F.col("date_partition") == test_date)).select(
@@ -274,46 +277,41 @@ def gold_row_predicates() -> dict[str, Column]:
     return preds
 
 
-def _grouped_counts(preds: dict[str, Column]) -> list[Column]:
-    """Row checks count rows; accepted-value checks count distinct offending values."""
-    out = []
-    for name, pred in preds.items():
-        if name.startswith("accepted_"):
-            c = name[len("accepted_"):]
-            out.append(F.count_distinct(F.when(pred, F.col(c).cast("string"))).alias(name))
-        else:
-            out.append(count_where(pred).alias(name))
-    return out
-
-
-def silver_check_counts(silver: DataFrame, as_of: Column) -> DataFrame:
-    """One pass over silver: failures of every row check, plus freshness."""
-    preds = silver_row_predicates(as_of)
-    aggs = _grouped_counts(preds)
-    aggs.append(F.when(count_where(F.col("capture_date") >= recent_cutoff(as_of)) == 0, 1)
-                .otherwise(0).cast("long").alias("recent_data"))
-    return silver.agg(*aggs)
+def row_counts(preds: dict[str, Column]) -> list[Column]:
+    """Offending rows of every check, as one aggregate without distinct counts."""
+    return [count_where(pred).alias(name) for name, pred in preds.items()]
 
 
-def gold_check_counts(gold: DataFrame) -> DataFrame:
-    return gold.agg(*_grouped_counts(gold_row_predicates()))
+def silver_row_counts(as_of: Column) -> list[Column]:
+    """What one pass over silver, such as its write, can count: the offending
+    rows of every row check, and the rows that prove silver fresh."""
+    return [*row_counts(silver_row_predicates(as_of)), count_where(F.col("capture_date") >= recent_cutoff(as_of)).alias("recent_rows")]
 
 
-def unpivot_counts(wide: DataFrame, table: str) -> DataFrame:
-    names = wide.columns
-    return (wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("failures")) for n in names
-    ])).alias("c")).select("c.check_name", F.lit(table).alias("table_name"), "c.failures"))
+def failures_from_counts(rows: DataFrame, preds: dict[str, Column], counts: dict[str, int], table: str) -> DataFrame:
+    """(check_name, table_name, failures). Accepted-value checks count distinct
+    values, looked up only where there are offending rows."""
+    plain = {name: n for name, n in counts.items() if not (name.startswith("accepted_") and n)}
+    found = rows.sparkSession.createDataFrame([(name, table, n) for name, n in plain.items()], "check_name string, table_name string, failures bigint")
+    for name in counts.keys() - plain.keys():
+        values = rows.where(preds[name]).select(F.col(name[len("accepted_"):]).cast("string").alias("value"))
+        found = found.unionByName(values.agg(F.count_distinct("value").alias("failures"))
+                                  .select(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "failures"))
+    return found
 
 
-def check_summary(silver: DataFrame, gold: DataFrame, as_of: Column, spark) -> DataFrame:
+def check_summary(silver: DataFrame, gold: DataFrame, as_of: Column, spark, silver_counts: dict[str, int],
+                  totals: DataFrame | None = None) -> DataFrame:
     """(check_name, table_name, failures, status) for all 29 checks.
 
-    Row checks cost one aggregation pass per table; the remaining grouped
-    checks are small aggregations whose single-row results are unioned.
+    ``silver_counts`` holds the values of ``silver_row_counts`` over silver.
+    Gold's row checks cost one pass; the remaining grouped checks are small
+    aggregations whose single-row results are unioned. ``totals`` are silver's
+    group totals where they are known already.
     """
-    silver_wide = silver_check_counts(silver, as_of)
-    gold_wide = gold_check_counts(gold)
+    silver_counts = dict(silver_counts)
+    silver_counts["recent_data"] = int(silver_counts.pop("recent_rows") == 0)
+    gold_counts = gold.agg(*row_counts(gold_row_predicates())).first().asDict()
     type_fail = 0 if silver.schema["vehicle_id"].dataType.simpleString() == "string" else 1
     extra = [
         unique_values(silver, "row_hash").agg(F.count(F.lit(1)).alias("failures"))
@@ -322,15 +320,16 @@ def check_summary(silver: DataFrame, gold: DataFrame, as_of: Column, spark) -> D
                               F.lit(type_fail).cast("long").alias("failures")),
         unique_combination(gold, GOLD_A_KEY).agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit("unique_gold_key").alias("check_name"), F.lit("gold").alias("table_name"), "failures"),
-        gold_reconciliation(silver, gold, F.to_date(as_of)).agg(F.count(F.lit(1)).alias("failures"))
+        gold_reconciliation(silver, gold, F.to_date(as_of), totals=totals).agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit("aggregation_integrity").alias("check_name"), F.lit("gold").alias("table_name"), "failures"),
     ]
-    allc = _union_all([unpivot_counts(silver_wide, "silver"), unpivot_counts(gold_wide, "gold"), *extra])
+    allc = _union_all([failures_from_counts(silver, silver_row_predicates(as_of), silver_counts, "silver"),
+                       failures_from_counts(gold, gold_row_predicates(), gold_counts, "gold"), *extra])
     return allc.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))
 
 
 def violations(check_name: str, table_name: str, silver: DataFrame, gold: DataFrame,
-               as_of: Column, spark) -> DataFrame:
+               as_of: Column, spark, totals: DataFrame | None = None) -> DataFrame:
     """The offending rows of one check of the suite."""
     if table_name == "silver":
         if check_name == "unique_row_hash":
@@ -347,7 +346,7 @@ def violations(check_name: str, table_name: str, silver: DataFrame, gold: DataFr
     if check_name == "unique_gold_key":
         return unique_combination(gold, GOLD_A_KEY)
     if check_name == "aggregation_integrity":
-        return gold_reconciliation(silver, gold, F.to_date(as_of))
+        return gold_reconciliation(silver, gold, F.to_date(as_of), totals=totals)
     if check_name.startswith("accepted_"):
         c = check_name[len("accepted_"):]
         return accepted_values(silver, gold).where((F.col("table_name") == "gold")
@@ -468,8 +467,8 @@ def chain_b_check_summary(silver_b: DataFrame, gold_b: DataFrame) -> DataFrame:
     """(check_name, table_name, failures, status) for chain B: one aggregation
     pass per table plus gold B's key uniqueness and its row total against
     silver B."""
-    silver_wide = silver_b.agg(*_grouped_counts(silver_b_row_predicates()))
-    gold_wide = gold_b.agg(*_grouped_counts(gold_b_row_predicates()))
+    rows = [failures_from_counts(df, preds, df.agg(*row_counts(preds)).first().asDict(), table)
+            for df, preds, table in ((silver_b, silver_b_row_predicates(), "silver"), (gold_b, gold_b_row_predicates(), "gold"))]
     unique = (unique_combination(gold_b, ["linha"]).agg(F.count(F.lit(1)).alias("failures"))
               .select(F.lit("unique_linha").alias("check_name"), F.lit("gold").alias("table_name"), "failures"))
     # Silver B's row count minus gold B's row total: zero when they agree.
@@ -478,7 +477,7 @@ def chain_b_check_summary(silver_b: DataFrame, gold_b: DataFrame) -> DataFrame:
             .agg(F.sum("_d").alias("_d")))
     totals = diff.select(F.lit("rows_reconcile").alias("check_name"), F.lit("gold").alias("table_name"),
                          F.when(F.col("_d") != 0, 1).otherwise(0).cast("long").alias("failures"))
-    out = _union_all([unpivot_counts(silver_wide, "silver"), unpivot_counts(gold_wide, "gold"), unique, totals])
+    out = _union_all([*rows, unique, totals])
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("warn"))
 
 # Checks that depend on ``{as_of}`` (a timestamp literal), in DuckDB SQL over ``silver``.

@@ -5,12 +5,13 @@ run on a warning."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import quality as q
@@ -95,24 +96,27 @@ def gold_reconciliation_strict(spark: SparkSession, tables_dir: str) -> DataFram
     return q.gold_reconciliation_strict(silver_a(spark, tables_dir), stored_gold(spark, tables_dir))
 
 
-def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
-                    as_of: datetime | None = None, failures_dir: str | None = None) -> DataFrame:
+def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame | Callable[[DataFrame], DataFrame],
+                    as_of: datetime | None = None, failures_dir: str | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Run all 29 checks on ``silver`` and ``gold``; store failing rows.
 
     Silver is written once as a Parquet table in the shared checkpoint
-    folder, so the checks and the stored failure tables read it without
-    recomputing the deduplication, and a lost executor re-reads files instead
-    of re-running the window. Gold is a small aggregate of it and is only persisted. Each
+    folder, and that write already counts what its row checks find. The other
+    checks and the stored failure tables read the copy, so the deduplication
+    runs once. ``gold`` is a table, or the function that derives it from silver,
+    which is then applied to the copy; a small aggregate, it is only persisted.
+    ``totals``: silver's group totals, if ``silver`` is just a part of the table. Each
     failing check's rows go to ``<failures_dir>/<table>_<check>`` (replaced on
     every run, emptied when the check passes), written by concurrent jobs; a failure is logged as a warning
     and never raises.
     """
     as_of = as_of or datetime.now(timezone.utc)
     when = F.lit(as_of).cast("timestamp")
-    gold = gold.persist(StorageLevel.MEMORY_AND_DISK)
-    with stored_copy(silver, "checked_silver") as silver:
-        summary = q.check_summary(silver, gold, when, spark).select("check_name", "table_name", "failures",
-                                                                    "status")
+    counted = Observation()
+    with stored_copy(silver.observe(counted, *q.silver_row_counts(when)), "checked_silver") as silver:
+        gold = (gold(silver) if callable(gold) else gold).persist(StorageLevel.MEMORY_AND_DISK)
+        summary = q.check_summary(silver, gold, when, spark, counted.get, totals).select(
+            "check_name", "table_name", "failures", "status")
         rows = summary.collect()  # one row per check: 29 rows
         failures_dir = failures_dir or work_dir(spark, "check_failures")
         failing = [r for r in rows if r.failures]
@@ -120,7 +124,7 @@ def run_check_suite(spark: SparkSession, silver: DataFrame, gold: DataFrame,
             log.warning("check %s on %s: %d failures", r.check_name, r.table_name, r.failures)
 
         def store(r):
-            (q.violations(r.check_name, r.table_name, silver, gold, when, spark)
+            (q.violations(r.check_name, r.table_name, silver, gold, when, spark, totals)
              .write.mode("overwrite").parquet(f"{failures_dir}/{r.table_name}_{r.check_name}"))
 
         if failing:
@@ -139,8 +143,7 @@ def quality_check_suite(spark: SparkSession, tables_dir: str, as_of: datetime |
     """All 29 checks on silver A and gold A freshly built from bronze."""
     if isinstance(as_of, str):
         as_of = datetime.fromisoformat(as_of)
-    silver = silver_a(spark, tables_dir)
-    return run_check_suite(spark, silver, line_metrics(silver), as_of, failures_dir)
+    return run_check_suite(spark, silver_a(spark, tables_dir), line_metrics, as_of, failures_dir)
 
 
 def check_suite_chain_b(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def land_complete_batches(responses: DataFrame, epoch_id: int, root: str, n: int
     if opened is not None:
         held = held.unionByName(opened)
     held = held.join(totals, "feed").withColumn("ready", F.col("position") < F.col("total") - F.col("total") % n).drop("total")
-    write_state(held.where("NOT ready").drop("ready"), f"{root}/state_open", epoch_id, open_slot)
+    write_state(held.where("NOT ready").drop("ready"), f"{root}/state_open", epoch_id, open_slot, one_file=False)
     (held.where("ready").select("feed", F.floor(F.col("position") / n).alias("batch_index"), *BRONZE_A_COLUMNS)
      .repartition("feed", "batch_index").write.mode("overwrite").partitionBy("feed", "batch_index").options(**CSV_OPTIONS).csv(landing))
     return (spark.read.schema(BRONZE_A_DDL).options(**CSV_OPTIONS, multiLine="true", recursiveFileLookup="true").csv(landing)

@@ -1,18 +1,19 @@
 """Gold refresh and row-check counts on the bronze ping stream.
 
-Each epoch first stores its pings in the bronze store
-(``capture_date=<day>/epoch=<id>``, so a replay overwrites the same folders),
-then:
-
-* gold A: the capture dates the epoch touched are recomputed from the bronze
-  store (stored by capture date, so only those days are listed and read) and
-  only those day partitions are overwritten, which equals a full rebuild because silver A's
-  deduplication key fixes the date;
+Each epoch first stores its pings in the bronze store, by capture date, hour and
+epoch, so a replay overwrites the same folders. Then:
+
+* gold A: only the hours that the epoch touched are cleaned again from bronze,
+  which is exact because silver A's deduplication key fixes the hour. Silver
+  rests by hour without its wide columns, so the gold rows of the touched periods
+  of day are derived from it just as in a full rebuild, and a day's gold is put
+  together from its periods;
 * gold B: a small per-line state (sums, counts, extremes and the distinct
   (line, vehicle) pairs) is merged with the epoch's partials into a new state
   version, and gold B is replaced whole from it;
-* the check suite runs on the refreshed days; failures warn, never stop;
-* row checks: per-date failure counts of the recomputed dates are rewritten.
+* the check suite runs on the cleaned hours and refreshed days; failures
+  warn, never stop;
+* row checks: failure counts of the cleaned hours are rewritten.
 
 Late rows for old dates simply touch those dates again; nothing is dropped.
 """
@@ -32,34 +33,53 @@ from fleetlake.operators.metrics import line_metrics
 from fleetlake.plans.checks import run_check_suite
 from fleetlake.plans.sinks import write_gold_line_metrics, write_gold_line_summary
 from fleetlake.schemas import BRONZE_TABLE_DDL, GOLD_A_COLUMNS, GOLD_A_DDL, GOLD_B_COLUMNS
+from fleetlake.session import read_if_stored
+from fleetlake.streaming.captures import NULL_PARTITION
 from fleetlake.streaming.common import persisted, previous_state, write_state
 
 
-def _touched_dates(batch: DataFrame) -> list[date | None]:
-    """Distinct capture dates of one epoch: a handful of values."""
-    return [r[0] for r in batch.select(F.to_date("capture_timestamp")).distinct().collect()]
+Hour = tuple[date | None, int | None]
+PERIOD_HOURS = 6  # every period of day is as long and starts at a multiple of it
+GOLD_INPUTS = ["vehicle_id", "line", "latitude", "longitude", "speed_kmh", "speed_category", "period_of_day", "capture_date", "capture_hour"]
+GOLD_INPUTS_DDL = ("vehicle_id string, line string, latitude double, longitude double, speed_kmh double, speed_category string, "
+                   "period_of_day string, capture_date date, capture_hour bigint")
 
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def _touched_hours(batch: DataFrame) -> list[Hour]:
+    """Distinct capture dates and hours of one epoch: a handful of values."""
+    return [tuple(r) for r in batch.select(F.to_date("capture_timestamp"), F.hour("capture_timestamp")).distinct().collect()]
 
 
 def _store_bronze(batch: DataFrame, path: str, epoch_id: int) -> None:
     """Append one epoch's pings to the bronze store, laid out as
-    ``capture_date=<day>/epoch=<id>``; the dynamic overwrite of exactly those
-    partitions makes a replayed epoch rewrite its own files only."""
+    ``capture_date=<day>/capture_hour=<hour>/epoch=<id>``; the dynamic overwrite
+    of exactly those partitions makes a replayed epoch rewrite its own files only."""
     (batch.withColumn("capture_date", F.to_date("capture_timestamp"))
+          .withColumn("capture_hour", F.hour("capture_timestamp"))
           .withColumn("epoch", F.lit(epoch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("capture_date", "epoch").parquet(path))
+          .partitionBy("capture_date", "capture_hour", "epoch").parquet(path))
 
 
-def _bronze_on(spark: SparkSession, bronze_path: str, days: list[date | None]) -> DataFrame:
-    """Stored bronze rows captured on ``days``. Only those days' directories
+def _bronze_in(spark: SparkSession, bronze_path: str, hours: list[Hour]) -> DataFrame:
+    """Stored bronze rows captured in ``hours``. Only those hours' directories
     are listed and read, however long the store's history."""
-    dirs = [f"{bronze_path}/capture_date={NULL_PARTITION if d is None else d.isoformat()}" for d in days]
-    return (spark.read.schema(BRONZE_TABLE_DDL + ", capture_date date, epoch bigint")
+    dirs = [f"{bronze_path}/capture_date={NULL_PARTITION if day is None else day.isoformat()}"
+            f"/capture_hour={NULL_PARTITION if hour is None else hour}" for day, hour in hours]
+    return (spark.read.schema(BRONZE_TABLE_DDL + ", capture_date date, capture_hour int, epoch bigint")
                  .option("basePath", bronze_path).parquet(*dirs)
-                 .drop("capture_date", "epoch"))
+                 .drop("capture_date", "capture_hour", "epoch"))
+
+
+def _silver_of_periods(spark: SparkSession, path: str, hours: list[Hour]) -> DataFrame:
+    """The stored silver rows of every period of day that ``hours`` touch."""
+    days = {NULL_PARTITION if day is None else day.isoformat() for day, _ in hours}
+    near = {str(h) for _, hour in hours if hour is not None for h in range(hour - hour % PERIOD_HOURS, hour - hour % PERIOD_HOURS + PERIOD_HOURS)}
+    if any(hour is None for _, hour in hours):
+        near.add(NULL_PARTITION)
+    folders = f"{path}/capture_date={{{','.join(sorted(days))}}}/capture_hour={{{','.join(sorted(near))}}}"
+    stored = read_if_stored(spark.read.schema(GOLD_INPUTS_DDL).option("basePath", path), folders)
+    return spark.createDataFrame([], GOLD_INPUTS_DDL) if stored is None else stored
 
 
 # ------------------------------------------------------------ gold B state
@@ -126,13 +146,21 @@ def refresh_gold(batch: DataFrame, epoch_id: int, root: str, as_of: datetime | N
     bronze_path, gold_a_path, gold_b_path = f"{root}/bronze", f"{root}/gold_line_metrics", f"{root}/gold_line_summary"
     spark = batch.sparkSession
     _store_bronze(batch, bronze_path, epoch_id)
-    days = _touched_dates(batch)
-    if not days:
+    hours = _touched_hours(batch)
+    if not hours:
         return
     stamp = F.current_timestamp()
-    silver_a = clean_chain_a(_bronze_on(spark, bronze_path, days))
-    gold_a = line_metrics(silver_a, stamp)
-    write_gold_line_metrics(gold_a, gold_a_path, dynamic=True)
+    silver_a = clean_chain_a(_bronze_in(spark, bronze_path, hours))
+    (silver_a.select(*GOLD_INPUTS).repartition("capture_date", "capture_hour").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("capture_date", "capture_hour").parquet(f"{root}/silver"))
+    touched = _silver_of_periods(spark, f"{root}/silver", hours)
+    days = list({day for day, _ in hours})
+    (line_metrics(touched, stamp).withColumn("day", F.col("date_partition")).withColumn("part", F.floor(F.col("first_hour") / PERIOD_HOURS))
+     .repartition("day", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "part").parquet(f"{root}/gold_periods"))
+    of_days = F.col("day").isin([d for d in days if d is not None]) | (F.col("day").isNull() & F.lit(None in days))
+    write_gold_line_metrics(spark.read.schema(GOLD_A_DDL + ", day date, part int").parquet(f"{root}/gold_periods").where(of_days),
+                            gold_a_path, dynamic=True)
 
     silver_b = enrich_chain_b(batch, stamp)
     partials = line_partials(silver_b)
@@ -152,7 +180,7 @@ def refresh_gold(batch: DataFrame, epoch_id: int, root: str, as_of: datetime | N
     refreshed = stored_a.where(F.col("date_partition").isin([d for d in days if d is not None])
                                | (F.col("date_partition").isNull() if None in days else F.lit(False)))
     run_check_suite(spark, silver_a, refreshed, as_of or datetime.now(timezone.utc),
-                    f"{root}/check_failures/epoch={epoch_id}")
+                    f"{root}/check_failures/epoch={epoch_id}", q.silver_group_totals(touched))
 
 
 def start_refresh_gold(pings: DataFrame, root: str, checkpoint: str, as_of: datetime | None = None,
@@ -175,25 +203,22 @@ def stored_line_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- row checks
 
-ROW_CHECKS_DDL = "check_name string, failures bigint, value string, capture_date date"
-
-
 def row_check_facts(silver: DataFrame, as_of: Column) -> DataFrame:
-    """Per (date, check): failing rows for row checks, and each offending value
+    """Per (date, hour, check): failing rows for row checks, and each offending value
     for accepted-value checks (those count distinct values)."""
     preds = q.silver_row_predicates(as_of)
     counts = [count_where(p).alias(n) for n, p in preds.items() if not n.startswith("accepted_")]
     names = [n for n in preds if not n.startswith("accepted_")]
-    per_date = silver.groupBy("capture_date").agg(*counts)
-    stacked = per_date.select("capture_date", F.explode(F.array(*[
+    hour = ["capture_date", "capture_hour"]
+    stacked = silver.groupBy(*hour).agg(*counts).select(*hour, F.explode(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("long").alias("failures")) for n in names
-    ])).alias("c")).select("c.check_name", "c.failures", F.lit(None).cast("string").alias("value"), "capture_date")
+    ])).alias("c")).select("c.check_name", "c.failures", F.lit(None).cast("string").alias("value"), *hour)
     parts = [stacked]
     for n, p in preds.items():
         if n.startswith("accepted_"):
             c = n[len("accepted_"):]
             parts.append(silver.where(p).select(F.lit(n).alias("check_name"), F.lit(0).cast("long").alias("failures"),
-                                                F.col(c).cast("string").alias("value"), "capture_date").distinct())
+                                                F.col(c).cast("string").alias("value"), *hour).distinct())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -208,14 +233,12 @@ def start_row_checks(pings: DataFrame, root: str, checkpoint: str, as_of: dateti
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         _store_bronze(batch, bronze_path, epoch_id)
-        days = _touched_dates(batch)
-        if not days:
+        hours = _touched_hours(batch)
+        if not hours:
             return
-        silver = clean_chain_a(_bronze_on(spark, bronze_path, days))
-        facts = row_check_facts(silver, when)
-        (facts.withColumn("day_key", F.coalesce(F.col("capture_date").cast("string"), F.lit("none")))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("day_key").parquet(facts_path))
+        silver = clean_chain_a(_bronze_in(spark, bronze_path, hours))
+        (row_check_facts(silver, when).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("capture_date", "capture_hour").parquet(facts_path))
 
     w = pings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(persisted(process))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

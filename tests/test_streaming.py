@@ -44,6 +44,25 @@ def _same(a, b, drop=()):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+MEANS = {"avg_speed_kmh": 0.01, "stddev_speed_kmh": 0.01, "avg_latitude": 1e-6, "avg_longitude": 1e-6,
+         "velocidade_media_kmh": 0.01, "latitude_media": 1e-6, "longitude_media": 1e-6}
+
+
+def _assert_same_gold(got, want, key, stamp):
+    """Equal in every column but the run's time. Means may differ by one unit in
+    their last place: a sum of doubles depends on the order of the rows."""
+    got, want = ({tuple(r[c] for c in key): r.asDict() for r in df.drop(stamp).collect()} for df in (got, want))
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        for c, value in row.items():
+            if isinstance(value, float) and math.isnan(value):
+                assert math.isnan(got[k][c]), (k, c)
+            elif c in MEANS and value is not None:
+                assert abs(got[k][c] - value) <= 1.01 * MEANS[c], (k, c)
+            else:
+                assert got[k][c] == value, (k, c)
+
+
 def _drop_last_commit(checkpoint):
     commits = os.path.join(checkpoint, "commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
@@ -120,23 +139,8 @@ def test_gold_refresh_and_row_checks_streams(spark, sf_small, root):
     _drop_last_commit(f"{root}/gold/checkpoint")
     gold_a = jobs.stream_refresh_gold(spark, landing, f"{root}/gold", AS_OF)
     counts = jobs.stream_row_checks(spark, landing, f"{root}/checks", AS_OF)
-    assert _same(gold_a, layers.gold_a(spark, sf_small), drop=["processed_at"])
-    gold_b = sgold.stored_line_summary(spark, f"{root}/gold")
-    batch_b = layers.gold_b(spark, sf_small)
-    got = {r.linha: r for r in gold_b.collect()}
-    want = {r.linha: r for r in batch_b.collect()}
-    assert set(got) == set(want)
-    for k, w in want.items():
-        g = got[k]
-        for c in batch_b.columns:
-            if c == "processado_em":
-                continue
-            if isinstance(w[c], float) and math.isnan(w[c]):
-                assert math.isnan(g[c]), (k, c)
-            elif isinstance(w[c], float):
-                assert abs(g[c] - w[c]) <= 0.0100001, (k, c)
-            else:
-                assert g[c] == w[c], (k, c)
+    _assert_same_gold(gold_a, layers.gold_a(spark, sf_small), ["date_partition", "line", "period_of_day"], "processed_at")
+    _assert_same_gold(sgold.stored_line_summary(spark, f"{root}/gold"), layers.gold_b(spark, sf_small), ["linha"], "processado_em")
     suite = {r.check_name: r.failures for r in checks.quality_check_suite(spark, sf_small, AS_OF).collect()
              if r.table_name == "silver"}
     got_counts = {r.check_name: r.failures for r in counts.collect()}
