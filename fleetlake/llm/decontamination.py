@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from fleetlake.llm.text import SHINGLE_WORDS, slices, word_shingles
 
 BLOCK_BYTES = 32 << 20
-DISTINCTIVE_BYTES = 20
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -44,7 +43,7 @@ class ItemIndex:
         sizes = np.array([len(s) for s in self.shingles])
         classes = np.where(sizes > 0, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int), -1)
         words = np.diff(word_shingles(pa.array(texts, pa.string()), 1)[1])
-        short = (words > 0) & (words < SHINGLE_WORDS) & np.array([len(t.encode()) >= DISTINCTIVE_BYTES for t in texts], bool)
+        short = (words > 0) & (words < SHINGLE_WORDS)
         classes[short] = -1
         self.short = {}
         for n in np.unique(words[short]):
@@ -114,9 +113,9 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, re
 
     Items are taken in blocks of about ``BLOCK_BYTES`` of text, one pass over
     the documents for each, so what a task holds has a bound whatever the size
-    of the benchmark. An item of fewer than five words must occur whole; if it
-    is also shorter than ``DISTINCTIVE_BYTES``, as "yes" is, it would occur
-    anywhere and matches only a document with just these words. Null and empty
+    of the benchmark. An item of fewer than five words must occur whole, so "yes"
+    is found wherever that word stands; leave such items out of ``items`` if they
+    don't count. Null and empty
     texts match nothing; repeated rows and repeated items are each
     reported. Other columns are ignored.
     """

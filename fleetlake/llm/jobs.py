@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fleetlake.session import stored_copy
 HOST_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
               Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
 GOOD_SCORE = 0.3
-PSEUDONYM_KEY = "fleetlake"
+PSEUDONYM_KEY_SETTING = "spark.fleetlake.secret.pseudonyms"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,9 +39,15 @@ def judge_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_reputation.judge_pages(pages, outcomes, HOST_RULES)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that the session's setting holds. Without it every call gets
+    a new one, so pseudonyms are linked within one result but not beyond it."""
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, None) or secrets.token_hex(16)
+
+
 def pseudonymize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymize(table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ def prefix_depth(similarity: float, recall: float) -> int:
     """The longest band at which pairs of ``similarity`` meet in one of the
     bands with probability ``recall``."""
     depth = DEEPEST
-    while depth > 1 and 1 - (1 - similarity**depth) ** TREES < recall:
+    while depth and 1 - (1 - similarity**depth) ** TREES < recall:
         depth -= 1
+    if not depth:
+        raise ValueError(f"{TREES} bands don't find pairs of similarity {similarity} with probability {recall}")
     return depth
 
 

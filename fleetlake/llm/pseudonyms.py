@@ -53,6 +53,9 @@ ANY_PATTERN = "(?<![0-9A-Za-z])(?:" + "|".join(
 
 # 1900-01-01 to 2099-12-31 are 73049 = 17 x 4297 days.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
+# A permutation applied until its result fits stays one among the values that
+# fit. Three of five days fit, so more steps are needed for one key in 10^20.
+MOST_STEPS = 64
 
 
 def _permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: Column, tweak: str) -> Column:
@@ -110,14 +113,29 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, _filled(value, whole)).otherwise(value)
 
 
-def _number(value: Column, key: Column, kind: str) -> Column:
+def _number(value: Column, key: Column) -> Column:
     """All digits but the first, which may belong to a country code."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     first = F.substr(digits, F.lit(1), F.lit(1))
-    rest = _digits_permuted(F.substr(digits, F.lit(2), F.length(digits) - 1), F.concat_ws("|", key, first), kind)
+    rest = _digits_permuted(F.substr(digits, F.lit(2), F.length(digits) - 1), F.concat_ws("|", key, first), "phone")
     return _filled(value, F.concat(first, rest))
 
 
+def _social(value: Column, key: Column) -> Column:
+    """Numbers that can be issued, counted without gaps: areas 001 to 899 but
+    666, groups from 01 and serials from 0001."""
+    area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
+    place = area - 1 - (area > 666).cast("long")
+    moved = _permuted(place * 99 + group - 1, serial - 1, (F.lit(898 * 99), F.lit(9999)), key, "social")
+
+    def write(s: Column) -> Column:
+        place = F.floor(s["l"] / 99)
+        area = place + 1 + (place >= 665).cast("long")
+        return F.concat_ws("-", *(F.lpad(part.cast("string"), n, "0") for part, n in ((area, 3), (s["l"] % 99 + 1, 2), (s["r"] + 1, 4))))
+
+    return F.transform(F.array(moved), write)[0]
+
+
 def _national(value: Column, key: Column) -> Column:
     """All digits but those that the format restricts: a leading zero and the
     next, or the first of a North American area and exchange code."""
@@ -181,13 +199,26 @@ def _date(value: Column, key: Column) -> Column:
     iso = value.rlike("^[0-9]{4}")
     first, (small, large) = F.lit(FIRST_DAY).cast("date"), DAY_PARTS
 
-    def moved(text: Column, write) -> Column:
+    def date(s: Column) -> Column:
+        return F.date_add(first, (s["l"] * large + s["r"]).cast("int"))
+
+    def step(s: Column) -> Column:
+        return _permuted(s["l"], s["r"], (F.lit(small), F.lit(large)), key, "date")
+
+    def moved(name: str) -> Column:
+        text, write = written[name]
         day = F.datediff(text.try_cast("date"), first)
-        pair = _permuted(F.floor(day / large), day % large, (F.lit(small), F.lit(large)), key, "date")
-        return F.transform(F.array(pair), lambda s: write(F.date_add(first, (s["l"] * large + s["r"]).cast("int"))))[0]
+        start = F.struct(F.floor(day / large).cast("long").alias("l"), (day % large).cast("long").alias("r"))
+        if name == "month":  # read as such only because the day is over 12, so the new day must be too
+            end = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), F.struct(start["l"].alias("l"), start["r"].alias("r"), F.lit(False).alias("done")),
+                              lambda s, _: F.when(s["done"], s).otherwise(F.transform(F.array(step(s)), lambda n: F.struct(
+                                  n["l"].alias("l"), n["r"].alias("r"), (F.dayofmonth(date(n)) > 12).alias("done")))[0]))
+        else:
+            end = step(start)
+        return F.transform(F.array(end), lambda s: write(date(s)))[0]
 
     def when_real(name: str) -> Column:
-        return F.when(written[name][0].try_cast("date").isNotNull(), moved(*written[name]))
+        return F.when(written[name][0].try_cast("date").isNotNull(), moved(name))
 
     return F.when(iso, F.coalesce(when_real("iso"), value)).otherwise(F.coalesce(when_real("day"), when_real("month"), value))
 
@@ -216,7 +247,7 @@ def pseudonym(value: Column, key: Column) -> Column:
 
     return (F.when(value.contains("@"), _email(value, key)).when(is_kind("secret"), _secret(value, key))
             .when(is_kind("date"), _date(value, key)).when(is_kind("address"), _address(value, key))
-            .when(is_kind("social"), _number(value, key, "social")).when(is_kind("phone"), _number(value, key, "phone"))
+            .when(is_kind("social"), _social(value, key)).when(is_kind("phone"), _number(value, key))
             .when(is_kind("national"), _national(value, key)).when(is_kind("iban"), _iban(value, key))
             .otherwise(_card(value, key)))
 

@@ -93,6 +93,21 @@ def test_dates_are_permuted(spark):
     assert got.where("text BETWEEN '1900-01-01' AND '2099-12-31'").count() == days.count()
 
 
+def test_written_dates_and_social_numbers_stay_valid_and_different(spark):
+    every = spark.sql("SELECT id AS doc_id, date_add(DATE'1900-01-01', cast(id AS int)) AS day FROM range(0, 73049, 5)")
+    for form, days in (("dd/MM/yyyy", every), ("MM/dd/yyyy", every.where("dayofmonth(day) > 12"))):
+        got = pseudonyms.pseudonymize(days.withColumn("text", F.date_format("day", form)), "k").select("text", F.try_to_date("text", form).alias("day"))
+        assert got.distinct().count() == days.count() and got.where("day IS NULL").count() == 0
+    both = days.select(F.date_format("day", "MM/dd/yyyy").alias("text")).union(
+        spark.sql("SELECT date_format(date_add(DATE'1900-01-01', cast(id AS int)), 'dd/MM/yyyy') FROM range(0, 73049, 5)"))
+    assert pseudonyms.pseudonymize(both, "k").distinct().count() == both.distinct().count()
+    # Made-up numbers from the whole range that can be issued.
+    numbers = spark.sql("""SELECT format_string('%03d-%02d-%04d', area, 1 + area * 7 % 99, 1 + area * 101 % 9999) AS text
+                           FROM (SELECT explode(sequence(1, 899)) AS area) WHERE area <> 666""")
+    got = [r.text for r in pseudonyms.pseudonymize(numbers, "k").collect()]
+    assert len(set(got)) == 898 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", t) for t in got)
+
+
 def test_bpe_equals_tiktoken_and_decodes(corpus):
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file()), special_tokens={})
     for r in byte_bpe.encode_and_decode(corpus, rank_file()).collect():
@@ -162,6 +177,12 @@ def test_near_duplicates_equal_brute_force(corpus):
     assert near_duplicates.near_duplicate_classes(corpus.limit(0)).count() == 0
 
 
+def test_recall_out_of_reach_is_an_error():
+    assert near_duplicates.prefix_depth(0.8, 0.99) >= 3
+    with pytest.raises(ValueError):
+        near_duplicates.prefix_depth(0.2, 0.99)
+
+
 def test_large_groups_are_verified_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 7)
     base = prose(150).split()
@@ -211,7 +232,7 @@ def test_items_of_few_words_are_found(spark):
     docs = [(1, prose(3000) + " photosynthesis, converts SUNLIGHT. " + prose(50)), (2, "yes incomprehensibilities"), (3, "Yes!"), (4, "photosynthesis converts"),
             (5, "Photosynthesis converts sunlight")]
     got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (5, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2), (2, 3), (3, 3), (5, 1)]
 
 
 def test_quality_is_learned_and_odd_texts_are_scored(spark, corpus):
