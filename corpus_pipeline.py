@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by linked pseudonyms of the same format."""
-    return pseudonyms.pseudonymize(docs, jobs.PSEUDONYM_KEY)
+    return pseudonyms.pseudonymize(docs, jobs.pseudonym_key(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
