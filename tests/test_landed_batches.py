@@ -38,6 +38,22 @@ def test_landed_batches_are_found_by_date_and_replaced(spark, sf_small, tmp_path
     assert sorted(again) == sorted(rows) and csv_names(landing) == names
 
 
+def test_days_chain_to_the_same_files(spark):
+    # Made-up captures of two feeds, with days that refuse all writes and days of few captures.
+    start = DAY.replace(hour=0, minute=0, second=0, microsecond=0, tzinfo=None)
+    times = [("a", start + timedelta(minutes=37 * i)) for i in range(400)] + [("b", start + timedelta(hours=5 * i)) for i in range(90)]
+    refused = [0, 1, 2, 9, 10, 11, 12, 13, 14, 20]
+    want, held, index = {}, Counter(), Counter()
+    for feed, time in times:
+        want[feed, time] = index[feed]
+        held[feed] += 1
+        if held[feed] >= 4 and time.hour not in refused:
+            held[feed], index[feed] = 0, index[feed] + 1
+    got = landed_batches.fill_buffers(spark.createDataFrame(times, "feed string, capture_timestamp timestamp"), refused, 4).collect()
+    assert {(r.feed, r.capture_timestamp): r.batch_index for r in got} == want
+    assert all(r.is_written == (r.batch_index < index[r.feed]) for r in got) and len(got) == len(times)
+
+
 def test_refused_batches_are_written_later(spark, sf_small, tmp_path):
     rows = landed_batches.deliver_batches_with_retry(spark, sf_small, root=str(tmp_path)).collect()
     captures = defaultdict(list)
