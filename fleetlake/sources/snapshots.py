@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 SHAPE_LIST, SHAPE_WRAPPED, SHAPE_SINGLE, SHAPE_INVALID = "list", "wrapped", "single", "invalid"
 WRAPPER_KEY = "veiculos"
+LARGE_BODY = 16 << 20  # characters; smaller bodies can always be parsed whole
 
 # Feed keys of a vehicle record and the bronze columns they fill.
 ID_KEY, ID_FALLBACK_KEY = "codigo", "ordem"
@@ -51,15 +52,30 @@ def _truthy(value: Column) -> Column:
             .otherwise(True))
 
 
+def records_apart(body: Column) -> tuple[Column, Column]:
+    """The elements of a list and of a wrapped list, each parsed by itself; NULL
+    where the body is no such text. A parsed value holds a body only up to
+    some size, but records are small."""
+    def parsed(texts: Column) -> Column:
+        return F.transform(texts, F.try_parse_json)
+
+    start = F.substr(F.ltrim(F.translate(body, "\n\r\t", "   ")), F.lit(1), F.lit(1))
+    return (F.when(start == "[", parsed(F.from_json(body, "array<string>"))),
+            F.when(start == "{", parsed(F.from_json(body, f"{WRAPPER_KEY} array<string>")[WRAPPER_KEY])))
+
+
 def with_shape(snapshots: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (parsed body), ``_records`` (array of elements), ``shape``,
     ``records``, ``voided`` and ``pings`` to each response row."""
     v = F.try_parse_json(F.col(body))
     df = snapshots.withColumn("_v", v)
-    arr = F.try_variant_get("_v", "$", "array<variant>")
+    # Only a body too large to be parsed whole is cut into its records first.
+    too_large = F.col("_v").isNull() & (F.length(body) > LARGE_BODY)
+    large_list, large_inner = (F.when(too_large, records) for records in records_apart(F.col(body)))
+    arr = F.coalesce(F.try_variant_get("_v", "$", "array<variant>"), large_list)
     is_obj = _is_object(F.col("_v"))
-    wrapped = is_obj & _field(F.col("_v"), WRAPPER_KEY).isNotNull()
-    inner = F.try_variant_get("_v", f"$.{WRAPPER_KEY}", "array<variant>")
+    inner = F.coalesce(F.try_variant_get("_v", f"$.{WRAPPER_KEY}", "array<variant>"), large_inner)
+    wrapped = (is_obj & _field(F.col("_v"), WRAPPER_KEY).isNotNull()) | large_inner.isNotNull()
     shape = (F.when(arr.isNotNull(), SHAPE_LIST).when(wrapped, SHAPE_WRAPPED)
              .when(is_obj, SHAPE_SINGLE).otherwise(SHAPE_INVALID))
     df = df.withColumn("shape", shape)

@@ -9,9 +9,11 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.plans import ingest
-from fleetlake.sources.snapshots import flatten_snapshots
+from fleetlake.sources.snapshots import flatten_snapshots, records_apart, with_shape
+from fleetlake.sources.tables import feed_snapshots
 
 N = 10
 
@@ -211,3 +213,11 @@ def test_numeric_ids_keep_their_json_text(spark):
     got = flatten_snapshots(rows, ["snapshot_id"]).collect()
     assert sorted((r.snapshot_id, r.vehicle_id) for r in got) == [
         (0, "7"), (0, "8"), (0, "90.0"), (1, "1.5"), (2, "300.0"), (3, "2.0")]
+
+
+def test_records_parsed_apart_equal_the_whole_body(spark, sf_small):
+    shaped = with_shape(feed_snapshots(spark, sf_small)).where("shape IN ('list', 'wrapped') AND pings > 0")
+    apart = F.coalesce(*records_apart(F.col("body")))
+    as_text = lambda records: F.transform(records, lambda r: F.to_json(r))
+    got = shaped.select((as_text(apart) == as_text(F.col("_records"))).alias("same")).groupBy("same").count().collect()
+    assert [r.same for r in got] == [True] and got[0]["count"] > 0
