@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import byte_bpe, decontamination, jobs, near_duplicates, pseudonyms, quality
 from fleetlake.llm.vocabulary import rank_file
-from fleetlake.session import materialize
+from fleetlake.session import stored_result
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.one_of_each(docs, near_duplicates.near_duplicate_classes(docs))
+    classes = stored_result(spark, "near_duplicates", lambda: near_duplicates.near_duplicate_classes(docs))
+    return near_duplicates.one_of_each(docs, classes)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of all documents that the stages keep."""
-    docs = jobs.table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "_"))
-    return docs
+    """Token ids of all documents that the stages keep. A stage's documents are
+    deleted once its successor's are stored."""
+    def kept_by(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.table(spark, tables_dir, "documents")
+        *earlier, (name, stage) = stages
+        return stored_result(spark, name.replace(" ", "_"), lambda: stage(spark, kept_by(earlier), tables_dir))
+
+    return kept_by(STAGES)

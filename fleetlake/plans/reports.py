@@ -10,6 +10,7 @@ from fleetlake.operators import reports as r
 from fleetlake.operators import service
 from fleetlake.operators.clean import clean_chain_a
 from fleetlake.plans.layers import as_timestamp, gold_a, gold_b, silver_a, silver_b
+from fleetlake.session import stored_result
 from fleetlake.sources.tables import bronze, stored_gold
 
 
@@ -46,7 +47,7 @@ def stale_fix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_fix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return r.repeated_fix_report(silver_a(spark, tables_dir))
+    return stored_result(spark, "repeated_fixes", lambda: r.repeated_fix_report(silver_a(spark, tables_dir)))
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,28 +67,56 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/fleetlake/{purpose}/{uuid.uuid4().hex}"
 
 
+_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the checkpoint root and read
     it back: later jobs read the compressed columnar copy instead of
     recomputing ``df``, and a lost executor re-reads files instead of
-    re-running the lineage."""
+    re-running the lineage. ``stored_result`` deletes such tables."""
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    made = _tables_made.get()
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _delete_table(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored_result(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, then delete every table that was
+    materialized on the way to it, so only the result stays."""
+    made: list[str] = []
+    token = _tables_made.set(made)
+    path = work_dir(spark, purpose)
+    try:
+        build().write.parquet(path)
+    finally:
+        _tables_made.reset(token)
+        for table in made:
+            _delete_table(spark, table)
+    outer = _tables_made.get()
+    if outer is not None:
+        outer.append(path)
+    return spark.read.parquet(path)
+
+
 @contextmanager
 def stored_copy(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for results that are stored or collected inside the
     block: the copy is deleted at its end."""
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     try:
         df.write.parquet(path)
         yield spark.read.parquet(path)
     finally:
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete_table(spark, path)
 
 
 def read_if_stored(reader, path: str) -> DataFrame | None:
