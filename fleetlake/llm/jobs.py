@@ -12,7 +12,7 @@ from fleetlake.llm import byte_bpe, decontamination, host_reputation, katz, main
 from fleetlake.llm import prefix_trie, pseudonyms, quality, ranked_search, repeated_passages, token_counts
 from fleetlake.llm.host_reputation import Rule
 from fleetlake.llm.vocabulary import rank_file
-from fleetlake.session import stored_copy
+from fleetlake.session import stored_copy, stored_result
 
 HOST_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
               Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
@@ -70,18 +70,20 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     all but a held-out seventh of them."""
     held_out = remainder(F.col("doc_id"), 7) == 2
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
-    return katz.score_texts(docs).withColumn("held_out", held_out)
+    return stored_result(spark, "language_scores", lambda: katz.score_texts(docs).withColumn("held_out", held_out))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
-    return near_duplicates.near_duplicate_classes(table(spark, tables_dir, "documents"))
+    docs = table(spark, tables_dir, "documents")
+    return stored_result(spark, "near_duplicates", lambda: near_duplicates.near_duplicate_classes(docs))
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without passages that occur elsewhere too."""
-    return repeated_passages.without_repeats(table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = table(spark, tables_dir, "documents")
+    return stored_result(spark, "repeated_passages", lambda: repeated_passages.without_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

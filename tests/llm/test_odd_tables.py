@@ -4,12 +4,15 @@ repeats, empty and long texts and extra columns whose names clash.
 All texts, labels and items are made up for the test.
 """
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetlake.llm import byte_bpe, decontamination, katz, near_duplicates, pseudonyms, quality, repeated_passages, token_counts
+from fleetlake.llm import byte_bpe, decontamination, jobs, katz, near_duplicates, pseudonyms, quality, repeated_passages, token_counts
 from fleetlake.llm.vocabulary import rank_file
+from fleetlake.session import checkpoint_root
 
 CLASHING = ("places", "prefixes", "shape", "size", "links", "root", "copies", "block", "tree", "piece", "token", "tokens", "start",
             "held_out", "label", "kept", "count", "window", "hash", "item", "sections_", "class_id", "weight", "n", "id")
@@ -92,3 +95,12 @@ def test_pipeline_keeps_one_clean_copy(spark, tables, odd, monkeypatch):
     got = corpus_pipeline.run(spark, tables).collect()
     assert all(r.round_trip for r in got)
     assert sorted(r.doc_id for r in got if r.doc_id) == [1, 3, 4, 5, 6, 7, 10, 11]
+
+
+def test_only_results_stay_stored(spark, tables):
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/fleetlake"
+    stored = lambda: {f"{kind}/{run}" for kind in os.listdir(root) for run in os.listdir(f"{root}/{kind}")}
+    for job in (jobs.group_near_duplicates, jobs.remove_repeated_passages, jobs.score_language, corpus_pipeline.run):
+        before = stored()
+        job(spark, tables)
+        assert len(stored() - before) == 1, (job, stored() - before)
