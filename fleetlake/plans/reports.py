@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.operators import figures, register, routes, service
 from fleetlake.operators import reports as r
-from fleetlake.operators import service
 from fleetlake.operators.clean import clean_chain_a
 from fleetlake.plans.layers import as_timestamp, gold_a, gold_b, silver_a, silver_b
 from fleetlake.session import stored_result
-from fleetlake.sources.tables import bronze, stored_gold
+from fleetlake.sources.tables import bronze, read_table, stored_gold
 
 
 def hourly_line_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +120,23 @@ def bunched_buses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.line_service_gaps(bronze(spark, tables_dir))
+
+
+def off_route_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.off_route_vehicles(silver_a(spark, tables_dir))
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.zone_travel_times(service.tracked_pings(bronze(spark, tables_dir)))
+
+
+def fleet_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_result(spark, "fleet_register", lambda: register.fleet_register(bronze(spark, tables_dir)))
+
+
+def gold_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.gold_restatements(bronze(spark, tables_dir), read_table(spark, tables_dir, "bronze_files"))
+
+
+def unusual_line_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.unusual_line_figures(gold_a(spark, tables_dir))
