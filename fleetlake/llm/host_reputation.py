@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Public suffixes of more than one label under which anyone can register.
+# Common suffixes of more than one label under which anyone can register, for
+# callers without the public suffix list.
 SHARED_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx",
                    "com.tr", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 
@@ -58,13 +59,37 @@ def matching_rule(host: Column, path: Column, rules: list[Rule], part: str) -> C
     return found
 
 
-def host_levels(host: Column) -> tuple[Column, Column]:
-    """A host's registered domain and public suffix, without user or port."""
-    name = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), ":[0-9]*$", "")
-    shared = "|".join(s.replace(".", "[.]") for s in SHARED_SUFFIXES)
-    suffix = F.regexp_extract(name, f"(?:^|[.])({shared}|[^.]*)$", 1)
-    domain = F.regexp_extract(name, f"(?:^|[.])([^.]+[.](?:{shared})|[^.]+[.][^.]*|[^.]*)$", 1)
-    return domain, suffix
+def with_levels(hosts: DataFrame, suffix_rules: DataFrame | None = None) -> DataFrame:
+    """``hosts`` with each host's registered ``domain`` and public ``suffix``.
+
+    ``suffix_rules`` holds the public suffix list in its first column, a rule to a
+    row: ``co.uk``, ``*.ck`` for all names one level below, ``!www.ck`` for
+    exceptions. The longest rule counts; without one the last label is the
+    suffix. User and port are ignored. An IP address is its own domain, and all
+    of them share the empty suffix.
+    """
+    if suffix_rules is None:
+        suffix_rules = hosts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, SHARED_SUFFIXES))))
+    rules = suffix_rules.toDF("rule", *suffix_rules.columns[1:]).select(F.lower(F.trim("rule")).alias("rule")).distinct()
+    name = F.regexp_replace(F.regexp_replace("host", "^.*@", ""), ":[0-9]*$", "")
+    labels = F.split("_name", "[.]")
+
+    def ending(n: Column) -> Column:
+        """The name's last ``n`` labels."""
+        return F.call_function("substring_index", F.col("_name"), F.lit("."), -n)
+
+    named = hosts.withColumn("_name", name)
+    endings = named.select("host", F.explode(F.sequence(F.lit(1), F.size(labels))).alias("n"), "_name").select("host", F.explode(F.array(
+        F.struct(ending(F.col("n")).alias("rule"), F.lit(False).alias("exception"), F.col("n").alias("n")),
+        F.struct(F.concat(F.lit("*."), ending(F.col("n") - 1)).alias("rule"), F.lit(False).alias("exception"), F.col("n").alias("n")),
+        F.struct(F.concat(F.lit("!"), ending(F.col("n"))).alias("rule"), F.lit(True).alias("exception"), (F.col("n") - 1).alias("n")),
+    )).alias("ending")).select("host", "ending.*")
+    found = endings.join(rules, "rule").groupBy("host").agg(F.max(F.struct("exception", "n"))["n"].alias("_n"))
+    address = F.col("_name").rlike(r"^([0-9]+([.][0-9]+){3}|\[.*\])$")
+    size = F.coalesce("_n", F.lit(1))
+    return named.join(found, "host", "left").withColumns({
+        "domain": F.when(address, F.col("_name")).otherwise(ending(size + 1)),
+        "suffix": F.when(address, "").otherwise(ending(size))}).drop("_name", "_n")
 
 
 def _level(stats: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,18 +119,20 @@ def prior_strength(groups: DataFrame) -> tuple[float, float]:
     return share, min(1000.0, max(1.0, 1 / correlation - 1)) if correlation > 0 else 1000.0
 
 
-def host_scores(outcomes: DataFrame, hosts: DataFrame, deviations: float = 1.645) -> DataFrame:
+def host_scores(outcomes: DataFrame, hosts: DataFrame, suffix_rules: DataFrame | None = None,
+                deviations: float = 1.645) -> DataFrame:
     """(host, labels, good_share, lower_bound) for each distinct host.
 
     ``outcomes``: (host, good), one row per labelled page, ``good`` 0 or 1;
     rows with a null in either count nowhere. ``hosts``: (host), repeats allowed.
+    Labelled hosts that aren't among them still tell about their domain.
+    ``suffix_rules`` is as for ``with_levels``.
     ``lower_bound`` lies ``deviations`` standard deviations below the mean.
     """
     labelled = outcomes.where("host IS NOT NULL AND good IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum("good").alias("good"))
-    domain, suffix = host_levels(F.col("host"))
-    known = hosts.select("host").where("host IS NOT NULL").distinct().join(labelled, "host", "left") \
-        .na.fill(0, ["n", "good"]).select("host", "n", "good", domain.alias("domain"), suffix.alias("suffix"))
+    asked = hosts.select("host").where("host IS NOT NULL").distinct().withColumn("asked", F.lit(True))
+    known = with_levels(asked.join(labelled, "host", "full").na.fill(0, ["n", "good"]), suffix_rules)
     domains, suffixes = _level(known, ["domain", "suffix"]), _level(known, ["suffix"])
     overall, suffix_weight = prior_strength(suffixes)
     domain_weight, host_weight = prior_strength(domains)[1], prior_strength(known)[1]
@@ -118,11 +145,12 @@ def host_scores(outcomes: DataFrame, hosts: DataFrame, deviations: float = 1.645
         "domain", "suffix", shrunk("good", "n", F.col("suffix_share"), domain_weight).alias("domain_share"))
     share = shrunk("good", "n", F.col("domain_share"), host_weight)
     error = F.sqrt(share * (1 - share) / (F.col("n") + host_weight + 1))
-    return known.join(domains, ["domain", "suffix"]).select(
+    return known.where("asked").join(domains, ["domain", "suffix"]).select(
         "host", F.col("n").alias("labels"), share.alias("good_share"), (share - deviations * error).alias("lower_bound"))
 
 
-def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_good: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_good: float = 0.5,
+                suffix_rules: DataFrame | None = None) -> DataFrame:
     """Verdict per page: (page_id, host, path, rule, verdict, good_share, lower_bound).
 
     ``pages``: page_id and url, other columns ignored; every row is judged, so
@@ -132,7 +160,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_
     malformed url share the empty host.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    scores = host_scores(outcomes.select(url_host(F.col("url")).alias("host"), "good"), judged)
+    scores = host_scores(outcomes.select(url_host(F.col("url")).alias("host"), "good"), judged, suffix_rules)
     host, path = F.col("host"), F.col("path")
     return judged.join(scores.drop("labels"), "host").select(
         "page_id", "host", "path", matching_rule(host, path, rules, "text").alias("rule"),
