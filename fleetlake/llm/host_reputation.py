@@ -20,6 +20,11 @@ SHARED_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.b
                    "com.tr", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 
 
+# Each host's score meets its pages in this many parts, as one host may hold a
+# large share of all pages.
+HOST_PARTS = 16
+
+
 @dataclass(frozen=True)
 class Rule:
     """``allow`` or ``block`` a host and its subdomains where the path starts with ``path``."""
@@ -162,7 +167,9 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     scores = host_scores(outcomes.select(url_host(F.col("url")).alias("host"), "good"), judged, suffix_rules)
     host, path = F.col("host"), F.col("path")
-    return judged.join(scores.drop("labels"), "host").select(
+    judged = judged.withColumn("part", F.pmod(F.xxhash64("page_id", "path"), F.lit(HOST_PARTS)).cast("int"))
+    scores = scores.drop("labels").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return judged.join(scores, ["host", "part"]).select(
         "page_id", "host", "path", matching_rule(host, path, rules, "text").alias("rule"),
         F.coalesce(matching_rule(host, path, rules, "verdict"),
                    F.when(F.col("lower_bound") >= least_good, "allow").otherwise("block")).alias("verdict"),
