@@ -53,9 +53,13 @@ def _touched_hours(batch: DataFrame) -> list[Hour]:
 def _store_bronze(batch: DataFrame, path: str, epoch_id: int) -> None:
     """Append one epoch's pings to the bronze store, laid out as
     ``capture_date=<day>/capture_hour=<hour>/epoch=<id>``; the dynamic overwrite
-    of exactly those partitions makes a replayed epoch rewrite its own files only."""
+    of exactly those partitions makes a replayed epoch rewrite its own files only.
+
+    A writer sorts its rows by folder. The source gives a large landed file to one
+    task, so rows are first dealt out by hour into parts of even, bounded size."""
     (batch.withColumn("capture_date", F.to_date("capture_timestamp"))
           .withColumn("capture_hour", F.hour("capture_timestamp"))
+          .hint("rebalance", "capture_date", "capture_hour")
           .withColumn("epoch", F.lit(epoch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("capture_date", "capture_hour", "epoch").parquet(path))
