@@ -6,6 +6,8 @@ the state once: if its capture is new, it takes the next place in the open
 batch; a repeated delivery is dropped; other content of a known capture joins
 that capture's batch, whose file is then written anew. The state store keeps a
 version per micro-batch, so a stop, a replay or a lost executor changes nothing.
+One task holds a feed's state, so only keys pass it: response texts go beside it
+and are parsed by as many tasks as they need.
 
 Pings are stored by capture day and epoch, and a batch that closes reads only
 the days of its own captures.
@@ -30,7 +32,8 @@ PINGS_DDL = ("feed string, capture_timestamp timestamp, vehicle_id string, line
              "longitude double, speed double, timestamp_gps bigint, placa string, sentido string, "
              "trajeto string, raw_data string, capture_date date, epoch bigint")
 # Times pass the state as microseconds, which no time zone can shift.
-NUMBERED_DDL = "feed string, capture bigint, arrival bigint, seq bigint, is_new boolean, body string, members array<bigint>"
+NUMBERED_DDL = "feed string, capture bigint, digest string, arrival bigint, seq bigint, is_new boolean, members array<bigint>"
+RESPONSE = ["feed", "capture", "digest"]
 
 
 class CaptureBatches(StatefulProcessor):
@@ -38,8 +41,9 @@ class CaptureBatches(StatefulProcessor):
 
     Emits a row per response with new content (``seq`` is its capture's place,
     from 1), and a row with ``members`` per batch whose file is due. The
-    responses of one feed in one micro-batch are sorted in memory; the source's
-    ``maxFilesPerTrigger`` bounds them.
+    keys of one feed's responses in one micro-batch are sorted in memory; the
+    source's ``maxFilesPerTrigger`` bounds them. Every call to the state takes its
+    time, so batches are written to it once they hold all the captures at hand.
     """
 
     def __init__(self, n: int):
@@ -51,7 +55,7 @@ class CaptureBatches(StatefulProcessor):
         self._last = handle.getValueState("last_batch", "captures bigint, held bigint, first_capture bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        feed, due = key[0], set()
+        feed, due, grown = key[0], set(), {}
         total = self._last.get()[0] if self._last.exists() else 0
         for r in sorted(rows, key=lambda r: (r.arrival, r.capture, r.snapshot_id)):
             place = self._known.getValue((r.capture,)) if self._known.containsKey((r.capture,)) else None
@@ -61,25 +65,31 @@ class CaptureBatches(StatefulProcessor):
             batch = (seq - 1) // self._n
             if not place:
                 total = seq
-                members = list(self._batches.getValue((batch,))[0]) if (seq - 1) % self._n else []
-                members.append(r.capture)
-                self._batches.updateValue((batch,), (members,))
-                self._last.update((total, len(members), min(members)))
+                if batch not in grown:
+                    grown[batch] = list(self._batches.getValue((batch,))[0]) if (seq - 1) % self._n else []
+                grown[batch].append(r.capture)
             self._known.updateValue((r.capture,), (seq, [*(place[1] if place else []), r.digest]))
             due.add(batch)
-            yield Row(feed=feed, capture=r.capture, arrival=r.arrival, seq=seq, is_new=not place, body=r.body, members=None)
+            yield Row(feed=feed, capture=r.capture, digest=r.digest, arrival=r.arrival, seq=seq, is_new=not place, members=None)
+        for batch, members in grown.items():
+            self._batches.updateValue((batch,), (members,))
+        if grown:
+            newest = grown[max(grown)]
+            self._last.update((total, len(newest), min(newest)))
         for batch in sorted(due):
             if batch < total // self._n:
-                yield Row(feed=feed, capture=None, arrival=None, seq=None, is_new=False, body=None,
-                          members=list(self._batches.getValue((batch,))[0]))
+                members = grown[batch] if batch in grown else list(self._batches.getValue((batch,))[0])
+                yield Row(feed=feed, capture=None, digest=None, arrival=None, seq=None, is_new=False, members=members)
 
 
 def number_captures(snapshots: DataFrame, n: int = 10) -> DataFrame:
-    """The stream of ``NUMBERED_DDL`` rows for a stream of feed responses."""
-    usable = with_shape(snapshots).where(F.col("pings") > 0).select(
-        "feed", F.unix_micros("capture_timestamp").alias("capture"), F.unix_micros("received_at").alias("arrival"),
-        "snapshot_id", F.sha2("body", 256).alias("digest"), "body")
-    return usable.groupBy("feed").transformWithState(CaptureBatches(n), NUMBERED_DDL, "append", "none")
+    """The stream of ``NUMBERED_DDL`` rows for a stream of feed responses, and
+    beside them a row with the ``body`` of each response."""
+    keyed = snapshots.withColumn("capture", F.unix_micros("capture_timestamp")).withColumn("digest", F.sha2("body", 256))
+    usable = with_shape(keyed).where(F.col("pings") > 0).select(
+        *RESPONSE, F.unix_micros("received_at").alias("arrival"), "snapshot_id")
+    numbered = usable.groupBy("feed").transformWithState(CaptureBatches(n), NUMBERED_DDL, "append", "none")
+    return numbered.unionByName(keyed.select(*RESPONSE, "body"), allowMissingColumns=True)
 
 
 def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landing: str, n: int = 10,
@@ -94,8 +104,10 @@ def start_batch_captures(snapshots: DataFrame, root: str, checkpoint: str, landi
         capture = F.timestamp_micros("capture").alias("capture_timestamp")
         fresh = numbered.where("is_new").select("feed", capture, F.timestamp_micros("arrival").alias("arrival"), "seq")
         write_days(fresh.withColumn("capture_date", F.to_date("capture_timestamp")), f"{root}/captures", epoch_id)
-        responses = numbered.where("body IS NOT NULL").select("feed", capture, "body")
-        pings = flatten_snapshots(responses, keep=["feed", "capture_timestamp"])
+        # A response that came twice in this micro-batch has two bodies but one place.
+        responses = (numbered.where("body IS NOT NULL").select(*RESPONSE, "body")
+                     .join(numbered.where("seq IS NOT NULL").select(*RESPONSE), RESPONSE, "left_semi").dropDuplicates(RESPONSE))
+        pings = flatten_snapshots(responses.select("feed", capture, "body"), keep=["feed", "capture_timestamp"])
         write_days(pings.withColumn("capture_date", F.to_date("capture_timestamp")), f"{root}/pings", epoch_id)
         due = numbered.where("members IS NOT NULL").select(
             "feed", batch_file_name(F.timestamp_micros(F.array_max("members"))).alias("batch_file"), F.explode("members").alias("capture"))

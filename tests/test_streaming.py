@@ -8,6 +8,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fleetlake.plans import checks, ingest, layers
@@ -17,7 +18,7 @@ from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
 from fleetlake.streaming import jobs
-from fleetlake.streaming.batches import start_batch_captures
+from fleetlake.streaming.batches import CaptureBatches, start_batch_captures
 from fleetlake.streaming.common import previous_state, write_state
 
 AS_OF = datetime(2025, 11, 5, tzinfo=timezone.utc)
@@ -299,6 +300,54 @@ def test_later_content_of_a_capture_joins_its_batch(spark, tmp_path):
     assert _same(got.select("batch_file", "vehicle_id"), whole.select("batch_file", "vehicle_id"))
 
 
+class _CountedState:
+    """A value or map state in memory that counts its updates."""
+
+    def __init__(self):
+        self.held, self.updates = {}, 0
+
+    def exists(self):
+        return None in self.held
+
+    def containsKey(self, key):
+        return key in self.held
+
+    def get(self):
+        return self.held[None]
+
+    def getValue(self, key):
+        return self.held[key]
+
+    def update(self, value):
+        self.updateValue(None, value)
+
+    def updateValue(self, key, value):
+        self.held[key], self.updates = value, self.updates + 1
+
+
+def test_batches_are_numbered_without_response_texts_and_stored_once():
+    numbering = CaptureBatches(10)
+    known, batches, last = numbering._known, numbering._batches, numbering._last = [_CountedState() for _ in range(3)]
+    keys = [Row(feed="f", capture=i, arrival=i, snapshot_id=i, digest=str(i)) for i in range(40)]
+    first = list(numbering.handleInputRows(("f",), iter(keys[:25]), None))
+    assert (known.updates, batches.updates, last.updates, last.get()) == (25, 3, 1, (25, 5, 20))
+    second = list(numbering.handleInputRows(("f",), iter(keys[20:]), None))
+    assert (known.updates, batches.updates, last.updates, last.get()) == (40, 5, 2, (40, 10, 30))
+    assert [r.seq for r in first + second if r.seq] == list(range(1, 41))
+    assert [r.members for r in first + second if r.members] == [list(range(i, i + 10)) for i in range(0, 40, 10)]
+
+
+def test_a_response_that_comes_twice_at_once_is_stored_once(spark, tmp_path):
+    # Made-up responses; the first comes twice in one micro-batch.
+    t0 = datetime(2025, 10, 27, 12)
+    rows = [(i, "f", t0 + timedelta(minutes=m), t0 + timedelta(minutes=i), '[{"codigo": "%s"}]' % m) for i, m in enumerate([0, 0, 1])]
+    landing = str(tmp_path / "landing")
+    _land_responses(spark, [rows], landing)
+    jobs.stream_batch_captures(spark, landing, f"{tmp_path}/job", n=2)
+    got = spark.read.option("header", True).csv(f"{tmp_path}/job/landing")
+    assert sorted(r.vehicle_id for r in got.collect()) == ["0", "1"]
+
+
 def test_stream_buffer_status_matches_batch(spark, sf_small, root):
     landing = f"{root}/landing"
     _land(spark, sf_small, "feed_snapshots", ["received_at", "snapshot_id"], 4, landing, [0, 1, 2, 3])
