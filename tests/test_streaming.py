@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import checks, ingest, layers
 from fleetlake.plans.flow import complete_batch_pings
-from fleetlake.schemas import FEED_SNAPSHOTS_DDL
+from fleetlake.schemas import BRONZE_TABLE_DDL, FEED_SNAPSHOTS_DDL
 from fleetlake.sources.snapshots import flatten_snapshots
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming import gold as sgold
@@ -149,6 +149,24 @@ def test_gold_refresh_and_row_checks_streams(spark, sf_small, root):
     assert len(got_counts) == 15 and not ({"unique_row_hash", "recent_data"} & set(got_counts))
 
 
+def test_row_checks_clean_stored_hours_in_small_parts(spark, tmp_path):
+    # Pings made up for the test, each stored in a file of its own; Spark counts a file as 4 MB at least.
+    n = 200
+    rows = [(AS_OF - timedelta(hours=i % 20, seconds=i), "000001", "10", -22.9, -43.2, 1.0, 1, "", "", "", "{}", "a.csv") for i in range(n)]
+    spark.createDataFrame(rows, BRONZE_TABLE_DDL).coalesce(1).write.parquet(f"{tmp_path}/landed")
+    pings = spark.readStream.schema(BRONZE_TABLE_DDL).parquet(f"{tmp_path}/landed")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        query = sgold.start_row_checks(pings, f"{tmp_path}/checks", f"{tmp_path}/checkpoint", AS_OF)
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    seen = spark.sparkContext.statusTracker()
+    stages = {s for j in seen.getJobIdsForGroup(str(query.runId)) for s in seen.getJobInfo(j).stageIds}
+    assert max(info.numTasks for s in stages if (info := seen.getStageInfo(s))) >= n / 4
+    assert dict(sgold.row_check_counts(spark, f"{tmp_path}/checks", AS_OF).collect())["temporal_consistency"] == n
+
+
 def test_windows_merge_over_any_split(spark, tmp_path):
     # Made-up pings: more vehicles than one bitmap holds, some without an id, a window filled by late rows.
     from fleetlake.streaming.windows import current_windows, start_ten_minute_windows
